@@ -70,7 +70,7 @@ def as_text(c: str | Column, data_type: str) -> Column:
     if data_type == "date":
         return F.date_format(col(c), "yyyy-MM-dd")
     if data_type.startswith("decimal"):
-        return F.format_string("%.2f", col(c).cast("decimal(38,2)"))
+        return col(c).cast("decimal(38,2)").cast("string")
     return col(c).cast("string")
 
 

@@ -23,8 +23,14 @@ def null_rows(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def complete_rows(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows where every required column is filled."""
-    return df.filter(~any_null(required))
+    """Rows where every required column is filled.
+
+    Written as one test on the list of NULL columns rather than as a
+    conjunction of ``isNotNull``: with many columns flowing through unions and
+    joins, Catalyst's constraint inference would otherwise expand the
+    conjunction across every alias and stall planning.
+    """
+    return df.filter(F.size(null_column_names(required)) == 0)
 
 
 def null_column_names(required: list[str]) -> Column:

@@ -20,11 +20,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "loomstar", extra: dict[str, str] | None = None) -> SparkSession:
+                  app_name: str = "loomstar", extra: dict[str, str] | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
