@@ -197,7 +197,11 @@ def price_change_products(sources: dict[str, DataFrame], d_product: DataFrame) -
 
 def merge_key_conflicts(sources: dict[str, DataFrame]) -> DataFrame:
     """Keys the batch gives more than one tracked tuple; the load refuses such a batch."""
-    rows = loadable_rows(sources)
+    return key_conflicts(loadable_rows(sources))
+
+
+def key_conflicts(rows: DataFrame) -> DataFrame:
+    """Conflicting customer, craftsman, product and order keys among loadable rows."""
     parts = []
     for spec in (CUSTOMER, CRAFTSMAN, PRODUCT, ORDER_BATCH):
         conflicts = conflicting_keys(batch_members(rows, spec), spec)
