@@ -269,16 +269,18 @@ def heavy_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("orders_estimate") >= F.lit(share * total))
 
 
-ANOMALIES = {
-    "completed before created": F.col("order_completion_date") < F.col("order_created_date"),
-    "done without completion date": status_is("done") & F.col("order_completion_date").isNull(),
-    "completion date while unfinished": ~status_is("done") & F.col("order_completion_date").isNotNull(),
-}
+def date_anomaly_tests() -> dict[str, Column]:
+    """Each date anomaly of a fact row, by its label."""
+    return {
+        "completed before created": F.col("order_completion_date") < F.col("order_created_date"),
+        "done without completion date": status_is("done") & F.col("order_completion_date").isNull(),
+        "completion date while unfinished": ~status_is("done") & F.col("order_completion_date").isNotNull(),
+    }
 
 
 def order_date_anomalies(facts: DataFrame) -> DataFrame:
     """One row per fact row and date anomaly it shows, in one scan."""
-    labels = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in ANOMALIES.items()]))
+    labels = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in date_anomaly_tests().items()]))
     return (facts.select("order_id", "order_status", "order_created_date", "order_completion_date",
                          F.explode(labels).alias("anomaly"))
             .select("order_id", "anomaly", "order_status", "order_created_date", "order_completion_date"))
