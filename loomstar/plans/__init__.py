@@ -9,12 +9,19 @@ from __future__ import annotations
 from importlib import resources
 
 
+_PACKAGES = ("loomstar.plans", "loomstar.streaming")
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement stating what query ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for package in _PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that have a DuckDB statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+    return sorted(p.name[:-4] for package in _PACKAGES for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql"))
