@@ -315,3 +315,11 @@ def late_arriving_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders created before the cut-off, per month."""
     _, wh, _, resolved = _resolved(spark, data_dir)
     return late_arriving_orders(resolved, wh["f_order"], LATE_CUTOFF)
+
+
+def quarantine_conformed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the batch's rows that miss a required value, with the names of the
+    missing columns, to their own table and return it."""
+    path = new_work_dir(spark, QUARANTINE)
+    quarantine_rows(read_sources(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
