@@ -117,17 +117,30 @@ def current_warehouse(store: TableStore) -> dict[str, DataFrame]:
 
 def load_batch(spark: SparkSession, sources: dict[str, DataFrame], store: TableStore,
                batch_ts: dt.datetime, tables: tuple[str, ...] = ("d_craftsman", "d_product",
-                                                                  "d_customer", "f_order")) -> DataFrame:
+                                                                  "d_customer", "f_order"),
+               on_conflict: str = "raise") -> DataFrame:
     """Load one batch into the store's warehouse and return per-table figures.
 
     The dimensions are always merged (the fact needs their keys); the fact is
     merged when ``tables`` names it. Returns one row per target with
     ``rows_before``, ``matched``, ``inserted`` and ``rows_after``.
+
+    A batch that gives a business or fact key two tracked tuples is refused
+    before anything is written: ``on_conflict='raise'`` raises
+    ``QualityError``; ``'skip'`` returns the unchanged figures (nothing
+    matched or inserted) and leaves every table as it was.
     """
     version = store.last_version() + 1
     before = current_warehouse(store)
     rows = loadable_rows(sources)
-    require_empty(key_conflicts(rows), "batch gives a key conflicting values")
+    conflicts = key_conflicts(rows)
+    if on_conflict == "skip":
+        if conflicts.limit(1).count():
+            sizes = {name: before[name].count() for name in tables}
+            figures = [(name, n, 0, 0, n) for name, n in sizes.items()] + [(QUARANTINE, 0, 0, 0, 0)]
+            return spark.createDataFrame(figures, LOAD_STATS_SCHEMA)
+    else:
+        require_empty(conflicts, "batch gives a key conflicting values")
     quarantined = quarantine_rows(sources)
 
     stats, paths, merged = [], {}, {}
@@ -218,8 +231,13 @@ def late_arriving_orders(resolved: DataFrame, fact: DataFrame, cutoff: dt.date)
 
 
 def merged_dimensions(rows: DataFrame, warehouse: dict[str, DataFrame], batch_ts: dt.datetime) -> dict[str, DataFrame]:
-    """The three dimensions after merging the batch, staged as written tables."""
-    return {spec.table: stage(merge_dimension(warehouse[spec.table], rows, spec, batch_ts), spec.table)
+    """The three dimensions after merging the batch, staged as written tables.
+
+    For analysis only: a key the batch gives two tuples is kept once per tuple
+    here, where a load would refuse the batch.
+    """
+    return {spec.table: stage(upsert(warehouse[spec.table], batch_members(rows, spec), spec, batch_ts),
+                              spec.table)
             for spec in DIMENSIONS}
 
 
@@ -242,18 +260,19 @@ def _nightly_store(spark: SparkSession, data_dir: str | None) -> TableStore:
 def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batch into the warehouse and report what changed per table."""
     store = _nightly_store(spark, data_dir)
-    return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS)
+    return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
 
 
 def initial_load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from scratch out of the full exports."""
     store = _nightly_store(spark, None)
-    return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS)
+    return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
 
 
 def _merge_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     store = _nightly_store(spark, data_dir)
-    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, tables=(table,))
+    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, tables=(table,),
+               on_conflict="skip")
     return store.read(table)
 
 
@@ -275,7 +294,7 @@ def merge_d_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_f_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """f_order after the batch's upsert, described by business keys."""
     store = _nightly_store(spark, data_dir)
-    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS)
+    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
     wh = current_warehouse(store)
     return fact_with_business_keys(wh["f_order"], wh)
 
