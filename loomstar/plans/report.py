@@ -1,11 +1,10 @@
 """The customer report mart: per customer and month, what was spent and on what.
 
-Measures (spend, fee, order count, mean price, median completion days, status
-counts) come from one ``groupBy(customer_id, report_period)`` with partial
-aggregation before the shuffle. The favourite category (per month) and the
-favourite craftsman (per customer over all months) are found as per-group
-winners from pre-counted tables and joined to the measures, which are already
-partitioned on the join keys. Customer details are attached after the
+The star is pre-aggregated once per customer, month, category, craftsman and
+day count, with partial aggregation before the shuffle. Measures (spend, fee,
+order count, mean price, median completion days, status counts), the
+favourite category (per month) and the favourite craftsman (per customer over
+all months) are then small aggregations of that one table. Customer details are attached after the
 aggregation, so the wide text columns never travel through the big shuffle.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import mean_price, platform_fee, rounded_days, status_counts
-from ..operators.selection import most_frequent
+from ..operators.selection import winner_from_counts
 from ..schemas import CUSTOMER_COLUMNS, MART_COLUMNS, MART_SCHEMA
 from ..sources import read_warehouse
 from .star import star_rows
@@ -40,6 +39,42 @@ def monthly_measures(detail: DataFrame, keys: list[str] | None = None) -> DataFr
                     *[c for c in MART_COLUMNS if c.startswith("count_order_")]))
 
 
+def order_profile(star: DataFrame) -> DataFrame:
+    """Star rows pre-aggregated per customer, month, category, craftsman and day count.
+
+    Every report measure can be rebuilt from this table (sums add up, the median
+    uses the row counts as frequencies), so the fact is scanned and shuffled
+    once; the measures, the favourite category and the favourite craftsman all
+    read the same exchange, which Spark reuses. Grouping keys are few per
+    customer, so a customer with a large share of orders collapses map-side.
+    """
+    return (star.groupBy("customer_id", "report_period", "product_type", "craftsman_id", "days_to_complete")
+            .agg(F.sum("product_price").alias("money"), F.count(F.lit(1)).alias("n"), *status_counts()))
+
+
+def measures_from_profile(profile: DataFrame) -> DataFrame:
+    """The report measures per customer and month from the pre-aggregated profile."""
+    keys = ["customer_id", "report_period"]
+    counters = [c for c in MART_COLUMNS if c.startswith("count_order_")]
+    return (profile.groupBy(*keys)
+            .agg(F.sum("money").alias("_money"), F.sum("n").alias("count_order"),
+                 F.percentile("days_to_complete", F.lit(0.5), F.col("n")).alias("_median"),
+                 *[F.sum(c).alias(c) for c in counters])
+            .select(*keys,
+                    F.col("_money").cast("decimal(15,2)").alias("customer_money"),
+                    platform_fee("_money").alias("platform_money"),
+                    "count_order",
+                    mean_price("_money", "count_order").alias("avg_price_order"),
+                    rounded_days("_median").alias("median_time_order_completed"),
+                    *counters))
+
+
+def _favourite(profile: DataFrame, group_cols: list[str], value_col: str, alias: str) -> DataFrame:
+    counts = (profile.filter(F.col(value_col).isNotNull())
+              .groupBy(*group_cols, value_col).agg(F.sum("n").alias("_n")))
+    return winner_from_counts(counts, group_cols, value_col, "_n", alias)
+
+
 def customer_report_rows(star: DataFrame, customers: DataFrame, grain: str = "customer_month") -> DataFrame:
     """The mart rows for every customer in ``star``.
 
@@ -49,17 +84,16 @@ def customer_report_rows(star: DataFrame, customers: DataFrame, grain: str = "cu
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    detail = star.select("customer_id", "report_period", "product_price", "days_to_complete",
-                         "order_status", "product_type", "craftsman_id")
-    measures = monthly_measures(detail)
-    favourite_craftsman = most_frequent(detail, ["customer_id"], "craftsman_id", "top_craftsman_id")
+    profile = order_profile(star)
+    measures = measures_from_profile(profile)
+    favourite_craftsman = _favourite(profile, ["customer_id"], "craftsman_id", "top_craftsman_id")
     if grain == "customer_month":
-        favourite_type = most_frequent(detail, ["customer_id", "report_period"], "product_type",
-                                       "top_product_type")
+        favourite_type = _favourite(profile, ["customer_id", "report_period"], "product_type",
+                                    "top_product_type")
         rows = measures.join(favourite_type, ["customer_id", "report_period"], "left")
     else:
         latest = measures.groupBy("customer_id").agg(F.max("report_period").alias("report_period"))
-        favourite_type = most_frequent(detail, ["customer_id"], "product_type", "top_product_type")
+        favourite_type = _favourite(profile, ["customer_id"], "product_type", "top_product_type")
         rows = (measures.join(latest, ["customer_id", "report_period"], "left_semi")
                         .join(favourite_type, "customer_id", "left"))
     rows = rows.join(favourite_craftsman, "customer_id", "left")
