@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import mean_price, other_status_count, platform_fee, rounded_days, status_counts, status_is
+from ..functions import other_status_count, platform_fee, rounded_days, status_counts, status_is
 from ..operators.selection import most_frequent, top_n, top_n_per_group, value_counts, winner_from_counts
 from ..sources import read_warehouse, read_warehouse_table
 from .report import monthly_measures
@@ -136,8 +136,7 @@ def _band(value: Column, bands) -> Column:
 def open_order_backlog(detail: DataFrame, as_of: dt.date) -> DataFrame:
     """Open orders by status and age band on ``as_of``."""
     age = F.datediff(F.lit(as_of), F.col("order_created_date"))
-    band = F.when(age >= 366, "366+").when(age >= 91, "91-365").when(age >= 31, "31-90") \
-            .when(age >= 8, "8-30").otherwise("0-7")
+    band = _band(age, BACKLOG_BANDS)
     return (detail.filter(F.col("order_status").isin(list(OPEN_STATUSES)))
             .groupBy("order_status", band.alias("age_band"))
             .agg(F.count(F.lit(1)).alias("orders"),

@@ -8,11 +8,10 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loomstar.plans import refresh, warehouse
 from loomstar.plans.report import customer_report
-from loomstar.schemas import SOURCE_SCHEMAS, WIDE_COLUMNS
+from loomstar.schemas import SOURCE_SCHEMAS
 from loomstar.session import shared_dir
 
 UTC = dt.timezone.utc

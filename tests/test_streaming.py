@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loomstar.plans.audit import null_counts_by_column
 from loomstar.plans.report import customer_report
-from loomstar.schemas import WAREHOUSE_SCHEMAS
 from loomstar.session import shared_dir
 from loomstar.sources import read_sources, read_warehouse
 from loomstar.streaming import jobs
