@@ -3,9 +3,9 @@
 Training statistics are group aggregations over the training rows (medians and
 label rates per craftsman, product and category), joined back to the rows to
 score, so the work is ordinary shuffles and no row leaves the executors. The
-category classifier is a Spark ML pipeline (tokens, hashed term frequencies,
-IDF weights, multinomial logistic regression), trained and applied in
-parallel.
+category classifier is a Spark ML pipeline (name-ending terms weighted above
+other words, hashed term counts, multinomial logistic regression), trained
+and applied in parallel.
 """
 
 from __future__ import annotations
