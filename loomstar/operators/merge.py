@@ -43,7 +43,7 @@ def conflicting_keys(members: DataFrame, spec: TableSpec, count_alias: str = "va
 
 
 def max_id(table: DataFrame, id_column: str) -> int:
-    """The greatest stored id, 0 for an empty table (one scalar to the driver)."""
+    """The greatest stored id, 0 for an empty table (a single collected scalar)."""
     value = table.agg(F.max(id_column)).first()[0]
     return int(value) if value is not None else 0
 
