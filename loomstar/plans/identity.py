@@ -4,7 +4,7 @@ A record is a distinct (name, e-mail) pair from the warehouse or the batch.
 Two records are the same person when their normalised e-mails are equal, or
 when their normalised names are equal and they share a real birthday (NULL and
 the 1900-01-01 placeholder never count). Persons are the connected groups of
-that relation, found by label propagation; each is keyed by its smallest
+that relation, found by shrinking chains of links; each is keyed by its smallest
 normalised e-mail.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import normalize_text
-from ..operators.graph import propagate_min_labels
+from ..operators.graph import smallest_label_of_component
 from ..sources import read_sources, read_warehouse_table, union_all
 from .audit import loadable_rows
 
@@ -45,7 +45,7 @@ def resolve_persons(records: DataFrame) -> DataFrame:
         records.filter(real_birthday).select(*RECORD, name_key.alias("key")),
     ])
     labels = records.groupBy(*RECORD).agg(F.min(normalize_text("customer_email")).alias("label"))
-    persons = propagate_min_labels(memberships, labels, RECORD)
+    persons = smallest_label_of_component(memberships, labels, RECORD)
     return persons.select(*RECORD, F.col("label").alias("person_key"))
 
 
