@@ -170,7 +170,8 @@ def main_text(page: str | None, scores: Scores) -> str:
         else:
             if p.around not in known:
                 known[p.around] = scores.word(p.around)
-            values.append(known[p.around] * len(p.text.split()))
+            # A run of furniture costs the same however long, so an advert doesn't cut an article in two.
+            values.append(max(-3.0, known[p.around] * len(p.text.split())))
     start, end = best_stretch(values)
     kept = [" " * (p.tag not in INLINE) if p.text is None else p.text
             for p, value in zip(pieces[start:end], values[start:end]) if p.text is None or value >= 0]
