@@ -64,7 +64,8 @@ class PieceLattice:
             else:
                 self.spelled.append(piece.replace(BLANK, " ").encode())
                 if BLANK not in piece.lstrip(BLANK):
-                    self.pieces[piece] = i, vocabulary.get_score(i)
+                    # Some models give rare characters an arbitrarily low score.
+                    self.pieces[piece] = i, max(vocabulary.get_score(i), -1.0 * vocabulary.get_piece_size())
         self.beginnings = {piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1)}
         # A byte costs more than the last merge.
         self.byte_score = -2.0 * vocabulary.get_piece_size()
