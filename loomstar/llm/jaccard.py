@@ -6,9 +6,9 @@ Documents with equal sets of n-grams form one class; only classes are compared.
    similar enough must share one of the first n-grams of each (the smaller the
    allowed difference, the fewer), so classes meet in tiles of such an n-gram.
 2. A tile holds one band of set sizes and the next: similar sets are never
-   further apart. In each tile every class is compared with the smallest one;
-   those that prove similar need no comparison with each other. All other pairs
-   of the tile follow.
+   further apart. Every class is first compared with one other, the hub of its
+   tiles; those that prove similar to the same hub need no comparison with each
+   other. All other pairs of a tile follow.
 3. Each class has a bitmap of its hashed n-grams. A bit that only one set has
    stands for at least one n-gram that the other lacks, which bounds the overlap
    from above. Pairs that pass are settled by intersecting the sorted sets.
@@ -185,22 +185,27 @@ def similar_classes(docs: DataFrame, known: DataFrame, size: int, percent: int)
         classes.select("class", "n_shingles", F.explode("first").alias("gram"))
         .withColumn("together", F.expr("count(*) OVER (PARTITION BY gram)")).filter("together > 1").drop("together"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / width)
+    tile = "OVER (PARTITION BY gram, band)"
     tiles = (shared.select("*", F.explode(F.array(band, band - 1)).alias("band"))
-             .withColumn("smallest", F.expr("min(struct(n_shingles, class)) OVER (PARTITION BY gram, band)"))
-             .filter("class <> smallest.class"))
+             .withColumn("hub", F.expr(f"min(struct(class, n_shingles)) {tile}")))
 
     texts = checkpoint(packed_texts(
         docs, classes.select("class", "doc_id").join(shared.select("class").distinct(), "class"), size))
-    first = tiles.filter(100 * F.col("smallest.n_shingles") >= percent * F.col("n_shingles")).select(
-        F.col("smallest.class").alias("a"), F.col("class").alias("b")).distinct()
+    # One comparison for each class: in a group of near copies, nearly all have the same hub.
+    near = 100 * F.least("hub.n_shingles", "n_shingles") >= percent * F.greatest("hub.n_shingles", "n_shingles")
+    first = tiles.filter(near & (F.col("hub.class") < F.col("class"))).groupBy(F.col("class").alias("b")).agg(
+        F.min("hub.class").alias("a"))
     links = checkpoint(similar_pairs(possible_pairs(first, classes, percent), texts, size, percent))
 
     labels = links.select("a", F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.min("a").alias("label"))
+    # Classes that share one n-gram often share many: of tiles with the same classes, one is enough.
     rest = (tiles.select("gram", "band", "class").join(labels, "class", "left")
             .withColumn("label", F.coalesce("label", "class"))
-            .withColumns({"differ": F.expr("min(label) OVER (PARTITION BY gram, band) < max(label) OVER (PARTITION BY gram, band)"),
-                          "parts": F.expr(f"ceil(count(*) OVER (PARTITION BY gram, band) / {BLOCK})")})
-            .filter("differ").withColumn("part", F.pmod("class", "parts"))
+            .withColumns({"differ": F.expr(f"min(label) {tile} < max(label) {tile}"),
+                          "content": F.expr(f"struct(count(*) {tile}, bit_xor(class) {tile}, bit_xor(xxhash64(class)) {tile})")})
+            .filter("differ").withColumn("chosen", F.expr("min(gram) OVER (PARTITION BY content, band, class)"))
+            .filter("gram = chosen").withColumn("parts", F.ceil(F.col("content.col1") / BLOCK))
+            .withColumn("part", F.pmod("class", "parts"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
             .join(classes.select("class", "n_shingles", "bits"), "class"))
