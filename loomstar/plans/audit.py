@@ -86,15 +86,23 @@ def quarantine_rows(sources: dict[str, DataFrame]) -> DataFrame:
     return audit_null_rows(sources).withColumn("null_columns", null_column_names(REQUIRED_COLUMNS))
 
 
+def every_shop(spark: SparkSession) -> DataFrame:
+    """One row per shop, whether or not it sent anything."""
+    return spark.createDataFrame([(s,) for s in SHOPS], "source string")
+
+
 def source_reconciliation(sources: dict[str, DataFrame]) -> DataFrame:
     """Rows received, joined and distinct per shop, and over all shops."""
     shops = shop_rows(sources)
     received = union_all([sources[SHOP_ORDER_TABLES[s]].select(F.lit(s).alias("source")) for s in SHOPS])
     joined = union_all([shops[s].select(F.lit(s).alias("source")) for s in SHOPS])
-    per_shop = (received.groupBy("source").agg(F.count(F.lit(1)).alias("order_rows"))
-                .join(joined.groupBy("source").agg(F.count(F.lit(1)).alias("joined_rows")), "source")
+    # A shop that lost all of its rows is what this report is for, so every shop stays.
+    per_shop = (every_shop(received.sparkSession)
+                .join(received.groupBy("source").agg(F.count(F.lit(1)).alias("order_rows")), "source", "left")
+                .join(joined.groupBy("source").agg(F.count(F.lit(1)).alias("joined_rows")), "source", "left")
                 .join(tagged_shop_rows(sources).groupBy("source")
-                      .agg(F.count(F.lit(1)).alias("distinct_rows")), "source"))
+                      .agg(F.count(F.lit(1)).alias("distinct_rows")), "source", "left")
+                .fillna(0))
     totals = per_shop.agg(F.sum("order_rows").alias("order_rows"),
                           F.sum("joined_rows").alias("joined_rows")).withColumn("source", F.lit("all"))
     overall = union_sources(sources).agg(F.count(F.lit(1)).alias("distinct_rows")).withColumn("source", F.lit("all"))
@@ -146,8 +154,16 @@ def unknown_status_values(sources: dict[str, DataFrame], facts: DataFrame) -> Da
 
 def null_counts_by_column(sources: dict[str, DataFrame]) -> DataFrame:
     """NULLs per shop and required column over each shop's distinct conformed rows."""
-    return null_counts(tagged_shop_rows(sources), REQUIRED_COLUMNS, ["source"],
-                       total_col="total_rows").select("source", "column_name", "null_rows", "total_rows")
+    counts = null_counts(tagged_shop_rows(sources), REQUIRED_COLUMNS, ["source"], total_col="total_rows")
+    return with_every_shop(counts)
+
+
+def with_every_shop(counts: DataFrame) -> DataFrame:
+    """NULL counts with zeros for shops that have no rows."""
+    columns = F.explode(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])).alias("column_name")
+    return (every_shop(counts.sparkSession).select("source", columns)
+            .join(counts, ["source", "column_name"], "left").fillna(0)
+            .select("source", "column_name", "null_rows", "total_rows"))
 
 
 def duplicate_source_rows(sources: dict[str, DataFrame]) -> DataFrame:

@@ -43,9 +43,8 @@ def order_profile(star: DataFrame) -> DataFrame:
     """Star rows pre-aggregated per customer, month, category, craftsman and day count.
 
     Every report measure can be rebuilt from this table (sums add up, the median
-    uses the row counts as frequencies), so the fact is scanned and shuffled
-    once; the measures, the favourite category and the favourite craftsman all
-    read the same exchange, which Spark reuses. Grouping keys are few per
+    uses the row counts as frequencies): the measures, the favourite category
+    and the favourite craftsman all start from it. Grouping keys are few per
     customer, so a customer with a large share of orders collapses map-side.
     """
     return (star.groupBy("customer_id", "report_period", "product_type", "craftsman_id", "days_to_complete")
@@ -57,7 +56,8 @@ def measures_from_profile(profile: DataFrame) -> DataFrame:
     keys = ["customer_id", "report_period"]
     counters = [c for c in MART_COLUMNS if c.startswith("count_order_")]
     return (profile.groupBy(*keys)
-            .agg(F.sum("money").alias("_money"), F.sum("n").alias("count_order"),
+            # Sums of sums gain digits; fewer keep the quotient exact enough to be rounded only once.
+            .agg(F.sum("money").cast("decimal(25,2)").alias("_money"), F.sum("n").alias("count_order"),
                  F.percentile("days_to_complete", F.lit(0.5), F.col("n")).alias("_median"),
                  *[F.sum(c).alias(c) for c in counters])
             .select(*keys,
@@ -105,12 +105,6 @@ def customer_report(warehouse: dict[str, DataFrame], grain: str = "customer_mont
     return customer_report_rows(star_rows(warehouse), warehouse["d_customer"], grain)
 
 
-def empty_mart(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], MART_SCHEMA)
-
-
-# Jobs over a folder of warehouse tables.
-
 def customer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and month: spend, platform fee, status counts, mean price,
     median completion days, favourite category and favourite craftsman."""

@@ -91,17 +91,6 @@ def fact_members(resolved: DataFrame) -> DataFrame:
     return resolved.select(*FACT_KEY, *FACT_TRACKED).distinct()
 
 
-def merge_fact(fact: DataFrame, resolved: DataFrame, batch_ts: dt.datetime) -> DataFrame:
-    """Upsert resolved orders into the fact; fails if a fact key gets two tracked pairs."""
-    members = fact_members(resolved)
-    require_empty(conflicting_keys(members, FACT), "conflicting order tuples in batch")
-    return upsert(fact, members, FACT, batch_ts)
-
-
-def _empty_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
-    return {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
-
-
 def open_store(spark: SparkSession, root: str, seed: str | None) -> TableStore:
     return TableStore(spark, root, seed=seed, schemas=dict(WAREHOUSE_SCHEMAS))
 
@@ -269,32 +258,43 @@ def initial_load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
 
 
-def _merge_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    store = _nightly_store(spark, data_dir)
-    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, tables=(table,),
-               on_conflict="skip")
-    return store.read(table)
+def merge_one_dimension(sources: dict[str, DataFrame], store: TableStore, spec: TableSpec,
+                        batch_ts: dt.datetime) -> DataFrame:
+    """Merge a batch into one dimension and return it as written.
+
+    Only this dimension's own keys are checked: if the batch gives one of them two
+    tuples, ``QualityError`` is raised and nothing is written.
+    """
+    version = store.last_version() + 1
+    merged = merge_dimension(current_warehouse(store)[spec.table], loadable_rows(sources), spec, batch_ts)
+    store.commit(version, {spec.table: store.write(spec.table, merged, version)}, batch_ts)
+    return store.read(spec.table)
+
+
+def _merge_one(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return merge_one_dimension(read_sources(spark, data_dir), _nightly_store(spark, data_dir), spec,
+                               NIGHTLY_BATCH_TS)
 
 
 def merge_d_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """d_customer after the batch's type 1 upsert."""
-    return _merge_one(spark, data_dir, "d_customer")
+    return _merge_one(spark, data_dir, CUSTOMER)
 
 
 def merge_d_craftsman_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """d_craftsman after the batch's type 1 upsert."""
-    return _merge_one(spark, data_dir, "d_craftsman")
+    return _merge_one(spark, data_dir, CRAFTSMAN)
 
 
 def merge_d_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """d_product after the batch's type 1 upsert."""
-    return _merge_one(spark, data_dir, "d_product")
+    return _merge_one(spark, data_dir, PRODUCT)
 
 
 def merge_f_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """f_order after the batch's upsert, described by business keys."""
+    """f_order after the batch's upsert, described by business keys; fails on conflicting orders."""
     store = _nightly_store(spark, data_dir)
-    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
+    load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS)
     wh = current_warehouse(store)
     return fact_with_business_keys(wh["f_order"], wh)
 

@@ -24,10 +24,6 @@ from ..schemas import (
 )
 
 
-def _pick(frames: dict[str, DataFrame], origin: dict[str, str]) -> list:
-    return [frames[origin[c]][c].alias(c) for c in WIDE_COLUMNS]
-
-
 def conform_wide(wide: DataFrame) -> DataFrame:
     """Shop 1 exports the conformed row already; keep its columns in order."""
     return wide.select(*WIDE_COLUMNS)

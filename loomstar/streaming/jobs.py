@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import report_period
 from ..operators.quality import complete_rows, null_rows
+from ..plans.audit import with_every_shop
 from ..plans.refresh import report_for
 from ..plans.star import star_rows
 from ..schemas import (
@@ -103,12 +104,14 @@ def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame:
     return df.select(*schema.names) if df is not None else spark.createDataFrame([], schema)
 
 
-def read_latest_epoch(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest micro-batch folder of a sink that rewrites its full result each batch."""
+def read_latest_epoch(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """The newest micro-batch folder (of those ``before`` one) of a sink that rewrites its full result each batch."""
     df = try_read(spark, root)
     if df is None:
         return spark.createDataFrame([], schema)
-    last = df.agg(F.max("epoch")).first()[0]
+    last = (df if before is None else df.filter(F.col("epoch") < before)).agg(F.max("epoch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/epoch={last}")
 
 
@@ -141,7 +144,7 @@ def start_audit_counts(spark: SparkSession, order_paths: dict[str, str], static_
     def sink(batch: DataFrame, epoch_id: int) -> None:
         stacked = batch.select("source", "total_rows", F.expr(
             f"stack({len(REQUIRED_COLUMNS)}, {pairs}) as (column_name, null_rows)"))
-        _write_epoch(stacked.select("source", "column_name", "null_rows", "total_rows"), out_root, epoch_id)
+        _write_epoch(with_every_shop(stacked), out_root, epoch_id)
 
     writer = (wide.writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -171,7 +174,8 @@ def start_mart_refresh(spark: SparkSession, fact_path: str, dim_dir: str, out_ro
         touched = batch.select("customer_id").distinct()
         star = star_rows({**dims, "f_order": history})
         fresh = report_for(star, dims["d_customer"], touched)
-        previous = read_latest_epoch(spark, f"{out_root}/mart", MART_SCHEMA) if epoch_id > 0 \
+        # A batch that is replayed after a stop must not read the folder that it writes anew.
+        previous = read_latest_epoch(spark, f"{out_root}/mart", MART_SCHEMA, before=epoch_id) if epoch_id > 0 \
             else spark.createDataFrame([], MART_SCHEMA)
         kept = previous.join(touched, "customer_id", "left_anti")
         _write_epoch(kept.unionByName(fresh.select(*MART_COLUMNS)), f"{out_root}/mart", epoch_id)
