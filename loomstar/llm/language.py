@@ -84,7 +84,8 @@ class ContextTrees:
         self.row = shorter.astype(np.int32)
         self.row[kept] = SYMBOLS ** 2 + np.arange(len(kept))
         self.bits = np.ascontiguousarray(
-            np.concatenate([bits, longest], axis=1).transpose(1, 2, 0).reshape(-1, len(self.languages)))
+            np.concatenate([bits, longest], axis=1).transpose(1, 2, 0).reshape(
+                (SYMBOLS ** 2 + len(kept)) * SYMBOLS, len(self.languages)))
 
     @staticmethod
     def _extend(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:

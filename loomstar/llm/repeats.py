@@ -170,8 +170,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(~F.col("settled"), F.col("place"))).alias("places")))
 
     def compare(batches):
-        rows = pa.Table.from_batches(batches)
-        if rows.num_rows:
+        held = [b for b in batches if b.num_rows]
+        if held:
+            rows = pa.Table.from_batches(held)
             doc = pd.factorize(rows["doc_id"].to_pandas(), sort=True)[0]
             found = repeated_windows(rows["anchor"].to_numpy(), doc, rows["left"].to_pylist(), rows["right"].to_pylist())
             kept = rows.select(["doc_id", "at"]).append_column("windows", pa.array(found)).filter(pa.array(found != 0))

@@ -105,18 +105,26 @@ class PieceLattice:
     def n_best(self, text: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a text whose blanks are written as ``BLANK``, best first."""
         reached, ending = self.lattice(text)
-        # Entries: minus the total score that is still possible, ids from here on, score from here on, position.
-        paths = [(-reached[-1], (), 0.0, len(text))]
+        # Entries: minus the total score that is still possible, position, a serial number, score from here on, and
+        # the pieces from here on as nested pairs. Of equally good paths, the one nearest to the start goes on first.
+        paths = [(-reached[-1], len(text), 0, 0.0, None)]
         found: list[Segmentation] = []
+        serial = 0
         while paths and len(found) < n:
-            total, ids, behind, at = heapq.heappop(paths)
+            total, at, _, behind, chain = heapq.heappop(paths)
             if at == 0:
-                found.append(Segmentation(-total, ids))
+                ids: list[int] = []
+                while chain:
+                    ids.extend(chain[0])
+                    chain = chain[1]
+                found.append(Segmentation(-total, tuple(ids)))
                 continue
             # Each way on can be completed as well as it promises, so no more than n of them matter.
             ways = ending[at] if len(ending[at]) <= n else sorted(ending[at], reverse=True)[:n]
             for best, start, score, piece in ways:
-                heapq.heappush(paths, (-(best + behind), piece + ids, score + behind, start))
+                serial += 1
+                # Rounding keeps equally good paths equal, in whatever order their scores were added.
+                heapq.heappush(paths, (-round(best + behind, 6), start, serial, score + behind, (piece, chain)))
         return found
 
     def decode(self, ids) -> str:
