@@ -7,8 +7,9 @@ Documents with equal sets of n-grams form one class; only classes are compared.
    allowed difference, the fewer), so classes meet in tiles of such an n-gram.
 2. A tile holds one band of set sizes and the next: similar sets are never
    further apart. Every class is first compared with one other, the hub of its
-   tiles; those that prove similar to the same hub need no comparison with each
-   other. All other pairs of a tile follow.
+   tiles: the one with the fewest n-grams of its own, from which the others were
+   probably copied. Classes that hubs connect need no comparison with each other.
+   All other pairs of a tile follow.
 3. Each class has a bitmap of its hashed n-grams. A bit that only one set has
    stands for at least one n-gram that the other lacks, which bounds the overlap
    from above. Pairs that pass are settled by intersecting the sorted sets.
@@ -182,22 +183,25 @@ def similar_classes(docs: DataFrame, known: DataFrame, size: int, percent: int)
     # Slightly too wide, so that rounding never puts similar sizes two bands apart.
     width = float(np.log(100 / min(percent, 99))) * 1.0001
     shared = checkpoint(
-        classes.select("class", "n_shingles", F.explode("first").alias("gram"))
-        .withColumn("together", F.expr("count(*) OVER (PARTITION BY gram)")).filter("together > 1").drop("together"))
+        classes.select("class", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("gram"))
+        .withColumn("together", F.expr("count(*) OVER (PARTITION BY gram)")).filter("together > 1")
+        # First n-grams that no other class has: few in the text that others were copied from.
+        .withColumn("lone", F.expr("n_first - count(*) OVER (PARTITION BY class)")).drop("together", "n_first"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / width)
     tile = "OVER (PARTITION BY gram, band)"
     tiles = (shared.select("*", F.explode(F.array(band, band - 1)).alias("band"))
-             .withColumn("hub", F.expr(f"min(struct(class, n_shingles)) {tile}")))
+             .withColumn("hub", F.expr(f"min(struct(lone, class, n_shingles)) {tile}")))
 
     texts = checkpoint(packed_texts(
         docs, classes.select("class", "doc_id").join(shared.select("class").distinct(), "class"), size))
     # One comparison for each class: in a group of near copies, nearly all have the same hub.
     near = 100 * F.least("hub.n_shingles", "n_shingles") >= percent * F.greatest("hub.n_shingles", "n_shingles")
-    first = tiles.filter(near & (F.col("hub.class") < F.col("class"))).groupBy(F.col("class").alias("b")).agg(
-        F.min("hub.class").alias("a"))
+    first = tiles.filter(near & (F.col("hub.class") != F.col("class"))).groupBy(F.col("class").alias("b")).agg(
+        F.min("hub")["class"].alias("a"))
     links = checkpoint(similar_pairs(possible_pairs(first, classes, percent), texts, size, percent))
 
-    labels = links.select("a", F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.min("a").alias("label"))
+    # Hubs may be linked through other hubs, so whole components count as connected.
+    labels = connected_components(links).toDF("class", "label")
     # Classes that share one n-gram often share many: of tiles with the same classes, one is enough.
     rest = (tiles.select("gram", "band", "class").join(labels, "class", "left")
             .withColumn("label", F.coalesce("label", "class"))
