@@ -4,7 +4,7 @@ Training statistics are group aggregations over the training rows (medians and
 label rates per craftsman, product and category), joined back to the rows to
 score, so the work is ordinary shuffles and no row leaves the executors. The
 category classifier is a Spark ML pipeline (name-ending terms weighted above
-other words, hashed term counts, multinomial logistic regression), trained
+other words, term counts, multinomial logistic regression), trained
 and applied in parallel.
 """
 
@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +39,11 @@ COMPLETION_LEVELS = (
 RISK_KEYS = ("craftsman_id", "product_id", "product_type", "customer_id")
 # Weight of the overall rate when smoothing a group's rate (in pseudo-rows).
 RISK_PRIOR_ROWS = 20.0
+# Parts of the training orders; a row's rates come from the other parts.
+RISK_FOLDS = 5
+
+# Most frequent training terms that the category classifier looks at.
+CATEGORY_TERMS = 1 << 15
 
 # Category labels that carry no information.
 UNSORTED = "UNSORTED"
@@ -89,21 +94,25 @@ def cancellation_examples(detail: DataFrame) -> DataFrame:
             .withColumn("label", F.when(status_is("not done"), 1).otherwise(0)))
 
 
-def _rate_features(train: DataFrame, rows: DataFrame, prior: float, leave_one_out: bool) -> DataFrame:
+def _rate_features(train: DataFrame, rows: DataFrame, prior: float, training: bool) -> DataFrame:
     """Smoothed label rate of each row's craftsman, product, category and customer.
 
-    Training rows use leave-one-out rates (their own label removed), so the
-    model learns how much a group's history predicts a new order.
+    A training row's rates leave out its whole fold. Leaving out only its own label
+    would give it away: the rate would be lower for exactly the cancelled orders.
     """
-    out = rows
+    fold = F.pmod(F.xxhash64("order_id"), F.lit(RISK_FOLDS))
+    out = rows.withColumn("_fold", fold)
     for key in RISK_KEYS:
-        stats = train.groupBy(key).agg(F.sum("label").alias(f"_s_{key}"), F.count(F.lit(1)).alias(f"_n_{key}"))
+        by_fold = (train.groupBy(key, fold.alias("_fold"))
+                   .agg(F.sum("label").alias("_fold_s"), F.count(F.lit(1)).alias("_fold_n")))
+        stats = by_fold.groupBy(key).agg(F.sum("_fold_s").alias("_s"), F.sum("_fold_n").alias("_n"))
         out = out.join(stats, key, "left")
-        s = F.coalesce(F.col(f"_s_{key}"), F.lit(0))
-        n = F.coalesce(F.col(f"_n_{key}"), F.lit(0))
-        if leave_one_out:
-            s, n = s - F.col("label"), n - 1
-        out = out.withColumn(f"rate_{key}", (s + F.lit(prior * RISK_PRIOR_ROWS)) / (n + F.lit(RISK_PRIOR_ROWS)))
+        s, n = F.coalesce("_s", F.lit(0)), F.coalesce("_n", F.lit(0))
+        if training:
+            out = out.join(by_fold, [key, "_fold"], "left")
+            s, n = s - F.coalesce("_fold_s", F.lit(0)), n - F.coalesce("_fold_n", F.lit(0))
+        out = (out.withColumn(f"rate_{key}", (s + F.lit(prior * RISK_PRIOR_ROWS)) / (n + F.lit(RISK_PRIOR_ROWS)))
+               .drop("_s", "_n", "_fold_s", "_fold_n"))
     return out
 
 
@@ -116,8 +125,8 @@ def order_cancellation_model(detail: DataFrame, split: dt.date = SPLIT_DATE) ->
     features = [f"rate_{k}" for k in RISK_KEYS]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     fitted = LogisticRegression(maxIter=50, regParam=0.01).fit(
-        assembler.transform(_rate_features(train, train, prior, leave_one_out=True)))
-    scored = fitted.transform(assembler.transform(_rate_features(train, test, prior, leave_one_out=False)))
+        assembler.transform(_rate_features(train, train, prior, training=True)))
+    scored = fitted.transform(assembler.transform(_rate_features(train, test, prior, training=False)))
     from pyspark.ml.functions import vector_to_array
     return scored.select("order_id", F.col("label").cast("int"),
                          vector_to_array("probability")[1].alias("score"))
@@ -141,11 +150,11 @@ def product_text(df: DataFrame) -> DataFrame:
 
 
 def category_pipeline() -> Pipeline:
-    """Hashed term counts into a multinomial logistic regression over the
-    training labels."""
+    """Counts of the terms seen in training into a multinomial logistic
+    regression over the training labels."""
     return Pipeline(stages=[
         StringIndexer(inputCol="product_type", outputCol="_label"),
-        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
+        CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=CATEGORY_TERMS),
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=0.05),
     ])
 
