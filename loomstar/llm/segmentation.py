@@ -1,14 +1,14 @@
 """Encoding and decoding with a SentencePiece vocabulary by n-best segmentation.
 
 All ways to cut a text into pieces form a lattice. A forward Viterbi pass gives
-the best score with which each position can be reached. From the end, an A* search
-then walks back to the start; since those scores are exact, it completes the
-segmentations in order of their total score and never explores a path in vain.
+the lowest cost with which each position can be reached. From the end, an A* search
+then walks back to the start; since those costs are exact, it completes the
+segmentations in order of their total cost and never explores a path in vain.
 
-No piece has a blank after another character, so a text's lattice falls apart
-into those of its words. Each task segments a distinct word once. The best
-segmentation of a text joins those of its words; the next ones differ from it
-in one word, at the places where that costs least.
+The lattice falls apart wherever no piece crosses a position, which is mostly
+between words. The forward pass takes one step in all these parts at a time, for
+many texts at once. The search runs over a whole text: a path is followed to the
+start in one go, and the cheapest ways to leave it wait for their turn.
 
 Pieces and scores come from the model file. Characters without a piece are coded
 as UTF-8 bytes, each at a price below that of any piece.
@@ -32,147 +32,249 @@ from pyspark.sql import functions as F
 from .common import read_documents
 
 BLANK = "▁"
-# The sign for a blank may itself occur in a text. It is then coded as bytes; half a surrogate pair, which no
-# valid text holds, stands for it meanwhile.
-BLANK_SIGN, ESCAPED = BLANK.encode(), "\udc81"
-# Distinct words that a task remembers.
-REMEMBERED = 300_000
+# Stands before each text. Half a surrogate pair, which no valid text holds.
+MARK = "\ud800"
+# Characters of texts that are segmented together, about; a longer text is taken alone.
+TOGETHER = 20_000
 
 
 class Segmentation(NamedTuple):
     score: float
-    ids: tuple[int, ...]
+    ids: np.ndarray
 
 
-class PieceLattice:
-    """Segments text with the pieces and scores of a SentencePiece model."""
+class Vocabulary:
+    """Pieces of a SentencePiece model, as a tree of their characters in a hash table."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        vocabulary = SentencePieceProcessor(model_proto=model)
-        self.pieces: dict[str, tuple[int, float]] = {}
-        self.bytes: dict[int, int] = {}
+        source = SentencePieceProcessor(model_proto=model)
+        size = source.get_piece_size()
+        pieces: dict[str, int] = {}
+        self.bytes = np.zeros(256, np.int32)
         self.spelled: list[bytes] = []
-        for i in range(vocabulary.get_piece_size()):
-            piece = vocabulary.id_to_piece(i)
-            if vocabulary.is_byte(i):
+        # After the pieces: no piece, characters of one to four bytes, and the mark.
+        self.none, self.mark = size, size + 5
+        self.costs = np.full(size + 6, np.inf)
+        for i in range(size):
+            piece = source.id_to_piece(i)
+            if source.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
                 self.spelled.append(bytes([int(piece[1:-1], 16)]))
-            elif vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i):
+            elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
                 self.spelled.append(b"")
             else:
                 self.spelled.append(piece.replace(BLANK, " ").encode())
+                # No piece has a blank after another character.
                 if BLANK not in piece.lstrip(BLANK):
+                    pieces[piece] = i
                     # Some models give rare characters an arbitrarily low score.
-                    self.pieces[piece] = i, max(vocabulary.get_score(i), -1.0 * vocabulary.get_piece_size())
-        self.beginnings = {piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1)}
+                    self.costs[i] = min(-source.get_score(i), size)
         # A byte costs more than the last merge.
-        self.byte_score = -2.0 * vocabulary.get_piece_size()
-
-    def lattice(self, text: str) -> tuple[list[float], list[list[tuple[float, int, float, tuple[int, ...]]]]]:
-        """The best score up to each position, and the pieces that end there.
-
-        A piece comes with the best score of a segmentation that ends in it, its
-        start, its own score and its ids.
-        """
-        reached = [-np.inf] * (len(text) + 1)
-        reached[0] = 0.0
-        ending: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in reached]
-        pieces, beginnings = self.pieces, self.beginnings
-        for start in range(len(text)):
-            before, end = reached[start], start + 1
-            part = text[start:end]
-            if part not in pieces:
-                # Bytes for a character without a piece.
-                coded = BLANK_SIGN if part == ESCAPED else part.replace(BLANK, " ").encode("utf-8", "replace")
-                score = self.byte_score * len(coded)
-                ending[end].append((before + score, start, score, tuple(self.bytes[b] for b in coded)))
-                reached[end] = max(reached[end], before + score)
-            while part in beginnings:
-                found = pieces.get(part)
-                if found:
-                    total = before + found[1]
-                    ending[end].append((total, start, found[1], (found[0],)))
-                    if total > reached[end]:
-                        reached[end] = total
-                if end == len(text):
-                    break
-                end += 1
-                part = text[start:end]
-        return reached, ending
-
-    def n_best(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` best segmentations of a text whose blanks are written as ``BLANK``, best first."""
-        reached, ending = self.lattice(text)
-        # Entries: minus the total score that is still possible, position, a serial number, score from here on, and
-        # the pieces from here on as nested pairs. Of equally good paths, the one nearest to the start goes on first.
-        paths = [(-reached[-1], len(text), 0, 0.0, None)]
-        found: list[Segmentation] = []
-        serial = 0
-        while paths and len(found) < n:
-            total, at, _, behind, chain = heapq.heappop(paths)
-            if at == 0:
-                ids: list[int] = []
-                while chain:
-                    ids.extend(chain[0])
-                    chain = chain[1]
-                found.append(Segmentation(-total, tuple(ids)))
-                continue
-            # Each way on can be completed as well as it promises, so no more than n of them matter.
-            ways = ending[at] if len(ending[at]) <= n else sorted(ending[at], reverse=True)[:n]
-            for best, start, score, piece in ways:
-                serial += 1
-                # Rounding keeps equally good paths equal, in whatever order their scores were added.
-                heapq.heappush(paths, (-round(best + behind, 6), start, serial, score + behind, (piece, chain)))
-        return found
+        self.costs[size + 1:] = [2.0 * size * n for n in (1, 2, 3, 4, 0)]
+        self.longest = max(map(len, pieces), default=1)
+
+        characters = sorted({c for piece in pieces for c in piece})
+        self.codes = np.zeros(0x110000, np.int64)
+        self.codes[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        # Texts have blanks where pieces have a sign for them; where a text has that sign, it is coded as bytes.
+        self.codes[ord(" ")], self.codes[ord(BLANK)] = self.codes[ord(BLANK)], 0
+        self.width = len(characters) + 1
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        self.piece_at = np.array([pieces.get(beginning, self.none) for beginning in nodes], np.int32)
+        number = {c: i for i, c in enumerate(characters, 1)}
+        keys = np.array([nodes[b[:-1]] * self.width + number[b[-1]] for b in nodes if b], np.int64)
+        self.bits = int(4 * len(nodes)).bit_length()
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.children = np.zeros(1 << self.bits, np.int32)
+        left, slots = np.arange(len(keys)), self.slots(keys)
+        while len(left):
+            free = self.keys[slots] < 0
+            self.keys[slots[free]] = keys[left[free]]
+            placed = self.keys[slots] == keys[left]
+            self.children[slots[placed]] = left[placed] + 1
+            left, slots = left[~placed], (slots[~placed] + 1) & (len(self.keys) - 1)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def follow(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The nodes that one more character leads to; 0 if no piece goes on like that."""
+        keys = nodes * self.width + codes
+        slots = self.slots(keys)
+        there = self.keys[slots]
+        astray = np.flatnonzero((there != keys) & (there >= 0))
+        while len(astray):
+            slots[astray] = (slots[astray] + 1) & (len(self.keys) - 1)
+            there = self.keys[slots[astray]]
+            astray = astray[(there != keys[astray]) & (there >= 0)]
+        return np.where(self.keys[slots] == keys, self.children[slots], 0)
 
     def decode(self, ids) -> str:
         """The text of a segmentation, without the blank put before it."""
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def words_of(text: str) -> list[str]:
-    """The text in parts that no piece crosses: blanks, then other characters. One blank is put before it."""
-    text = text.replace(BLANK, ESCAPED)
-    if "  " not in text and text[-1:] != " " and text[:1] != " ":
-        return [BLANK + word for word in text.split(" ")]
-    words: list[str] = []
-    for part in (" " + text).split(" ")[1:]:
-        if words and words[-1].endswith(BLANK):
-            words[-1] += BLANK + part if part else BLANK
-        else:
-            words.append(BLANK + part)
-    return words
-
-
-class TextEncoder:
-    """Encodes whole texts, remembering the segmentations of words."""
-
-    def __init__(self, lattice: PieceLattice):
-        self.lattice = lattice
-        # Per word: the ids of its best segmentation as bytes, its score, and what the next two cost more.
-        self.known: dict[str, tuple[bytes, float, float, float]] = {}
-
-    def look_up(self, word: str) -> tuple[bytes, float, float, float]:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            best, *others = self.lattice.n_best(word, 3)
-            costs = [best.score - x.score for x in others] + [np.inf] * 2
-            found = self.known[word] = np.array(best.ids, "<u4").tobytes(), best.score, costs[0], costs[1]
+class Lattice:
+    """All segmentations of several texts. Positions count the characters before them."""
+
+    def __init__(self, vocabulary: Vocabulary, texts: list[str]):
+        self.vocabulary = vocabulary
+        joined = "".join([f"{MARK} {text}" if text else MARK for text in texts])
+        self.characters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+        self.marks = np.append(np.flatnonzero(self.characters == ord(MARK)), len(self.characters))
+        self.find_pieces()
+        self.pass_forward()
+        self.follow_best()
+
+    def find_pieces(self) -> None:
+        """``pieces``: for each position, those that end there, the longest possible length first."""
+        v, n = self.vocabulary, len(self.characters)
+        codes = v.codes[self.characters]
+        self.pieces = np.full((n + 1, v.longest), v.none, np.int32)
+        reach = np.arange(1, n + 1)
+        starts, nodes = np.arange(n), np.zeros(n, np.int64)
+        for length in range(1, v.longest + 1):
+            nodes = v.follow(nodes, codes[starts + length - 1])
+            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
+            found = v.piece_at[nodes]
+            self.pieces[starts + length, v.longest - length] = found
+            ends = starts[found != v.none]
+            reach[ends] = ends + length
+            inside = starts + length < n
+            starts, nodes = starts[inside], nodes[inside]
+        single = self.pieces[1:, -1]
+        lengths = 1 + sum((self.characters >= limit).astype(np.int32) for limit in (0x80, 0x800, 0x10000))
+        coded = np.where(self.characters == ord(MARK), v.mark, v.none + lengths)
+        single[:] = np.where(single == v.none, coded, single)
+        # Where no piece crosses a position, all segmentations meet.
+        self.meeting = np.append(True, np.maximum.accumulate(reach) == np.arange(1, n + 1))
+
+    def pass_forward(self) -> None:
+        """``reached``: the lowest cost up to each position, from the last place before it where all meet."""
+        v = self.vocabulary
+        meeting = np.flatnonzero(self.meeting)
+        lengths = np.diff(meeting)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = meeting[:-1][order], lengths[order]
+        self.reached, self.last = np.zeros(len(self.meeting)), np.zeros(len(self.meeting), np.int64)
+        # How many parts are at least, or more than, so many characters long.
+        counts = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1] if len(lengths) else np.zeros(1, int)
+        inner = np.zeros(len(self.meeting))
+        for step in range(1, len(counts)):
+            at, most = starts[:counts[step]] + step, min(step, v.longest)
+            costs = v.costs[self.pieces[at, v.longest - most:]] + inner[at[:, None] - np.arange(most, 0, -1)]
+            best = costs.argmin(axis=1)
+            self.last[at] = most - best
+            self.reached[at] = costs[np.arange(len(at)), best]
+            # A part's end is the next one's start, from which costs count anew.
+            longer = at[:counts[step + 1]] if step + 1 < len(counts) else at[:0]
+            inner[longer] = self.reached[longer]
+        self.inner = inner
+
+    def follow_best(self) -> None:
+        """``best``: whether the best segmentation cuts at a position; and all ways to leave it."""
+        v = self.vocabulary
+        self.best = self.meeting.copy()
+        at = np.flatnonzero(self.meeting)[1:]
+        while len(at):
+            at = at - self.last[at]
+            at = at[~self.meeting[at]]
+            self.best[at] = True
+        self.ends = np.flatnonzero(self.best)[1:]
+        rows, columns = np.nonzero(self.pieces[self.ends] != v.none)
+        ends, lengths = self.ends[rows], v.longest - columns
+        other = lengths != self.last[ends]
+        self.left_at, self.left_to = ends[other], (ends - lengths)[other]
+        self.detour = self.extra_cost(self.left_at, self.left_to)
+
+    def extra_cost(self, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """What the best segmentation with these pieces costs more than the best without."""
+        v = self.vocabulary
+        own = v.costs[self.pieces[ends, v.longest - (ends - starts)]]
+        # Rounding keeps equally good paths equal, in whatever order their costs were added.
+        return np.round(self.inner[starts] + own - self.reached[ends], 6)
+
+    def detours(self, text: int, n: int) -> list[tuple[float, tuple]]:
+        """Extra costs of the ``n`` best segmentations of a text, cheapest first, and where each leaves the best way on.
+
+        These places are nested pairs ``(end, start), earlier ones``.
+        """
+        first = np.searchsorted(self.left_at, self.marks[text], "right")
+        paths: list[tuple[float, int, int, tuple]] = [(0.0, int(self.marks[text + 1]), 0, ())]
+        found: list[tuple[float, tuple]] = []
+        serial = 0
+        while paths:
+            cost, at, _, places = heapq.heappop(paths)
+            found.append((cost, places))
+            if len(found) == n:
+                break
+            ways: list[tuple[float, int, int]] = []
+            while not self.best[at]:
+                starts = at - self.vocabulary.longest + np.flatnonzero(self.pieces[at] != self.vocabulary.none)
+                starts = starts[starts != at - self.last[at]]
+                ways.extend(zip(self.extra_cost(np.full(len(starts), at), starts).tolist(), [at] * len(starts), starts.tolist()))
+                at = int(at - self.last[at])
+            # From here on, the path is the best one.
+            some = slice(first, np.searchsorted(self.left_at, at, "right"))
+            extra = self.detour[some]
+            cheapest = np.argpartition(extra, n - 1)[:n] if len(extra) > n else np.arange(len(extra))
+            ways.extend(zip(extra[cheapest].tolist(), self.left_at[some][cheapest].tolist(), self.left_to[some][cheapest].tolist()))
+            for more, end, start in ways:
+                serial += 1
+                heapq.heappush(paths, (cost + more, start, serial, ((end, start), places)))
         return found
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation, and the scores of the best three (fewer, if there are no more)."""
-        if not text:
-            return np.zeros(0, "<u4"), [0.0]
-        ids, scores, second, third = zip(*map(self.look_up, words_of(text)))
-        # Two changes cost at least as much as the dearer one alone, so the next two differ in one word each.
-        cheapest = np.sort(np.partition(np.array(second + third), 1)[:2])
-        best = float(np.sum(scores))
-        return np.frombuffer(b"".join(ids), "<u4"), [best, *[best - float(c) for c in cheapest if c < np.inf]]
+    def spell(self, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces, and how many ids each has."""
+        v = self.vocabulary
+        ids = self.pieces[ends, v.longest - lengths]
+        counts = np.where(ids < v.none, 1, ids - v.none) * (ids != v.mark)
+        spelled = np.repeat(ids, counts)
+        coded = self.characters[ends[(ids > v.none) & (ids < v.mark)] - 1]
+        spelled[spelled > v.none] = v.bytes[np.frombuffer(coded.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return spelled, counts
+
+    def best_ids(self) -> list[np.ndarray]:
+        """Ids of the best segmentation of each text."""
+        ids, counts = self.spell(self.ends, self.last[self.ends])
+        total = np.append(0, np.cumsum(counts))
+        return np.split(ids, total[np.searchsorted(self.ends, self.marks[1:-1], "right")])
+
+    def best_scores(self) -> np.ndarray:
+        """Scores of the best segmentation of each text."""
+        at = np.flatnonzero(self.meeting)[1:]
+        return -np.bincount(np.searchsorted(self.marks, at, "left") - 1, self.reached[at], len(self.marks) - 1)
+
+
+def n_best(vocabulary: Vocabulary, text: str, n: int) -> list[Segmentation]:
+    """The ``n`` best segmentations of a text, best first."""
+    lattice = Lattice(vocabulary, [text])
+    score, found = float(lattice.best_scores()[0]), []
+    for cost, places in lattice.detours(0, n):
+        leave = {}
+        while places:
+            (end, start), places = places
+            leave[end] = start
+        cuts = [int(lattice.marks[1])]
+        while cuts[-1] > 1:
+            cuts.append(leave.get(cuts[-1], int(cuts[-1] - lattice.last[cuts[-1]])))
+        ends = np.array(cuts[::-1])
+        found.append(Segmentation(score - cost, lattice.spell(ends[1:], np.diff(ends))[0]))
+    return found
+
+
+def encode(vocabulary: Vocabulary, texts: list[str], n: int = 3) -> Iterator[tuple[np.ndarray, list[float]]]:
+    """For each text, the ids of its best segmentation and the scores of the ``n`` best (fewer, if there are no more)."""
+    groups = np.cumsum([len(text) for text in texts]) // TOGETHER
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1) if texts else ():
+        lattice = Lattice(vocabulary, [texts[i] for i in part])
+        for i, (ids, score) in enumerate(zip(lattice.best_ids(), lattice.best_scores().tolist())):
+            yield ids, [score - cost for cost, _ in lattice.detours(i, n)]
 
 
 def segment(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
@@ -183,18 +285,16 @@ def segment(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("ids array<int>, scores array<double>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice = PieceLattice(shared.value)
-        encoder = TextEncoder(lattice)
-        for texts in batches:
-            rows = []
-            for value in texts:
-                ids, scores = encoder.encode(value)
-                rows.append((ids.astype(np.int32), scores, lattice.decode(ids.tolist()) == (value or "")))
-            yield pd.DataFrame(rows, columns=["ids", "scores", "restored"])
+    def add(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(shared.value)
+        for column in batches:
+            texts = [value or "" for value in column]
+            yield pd.DataFrame([(ids, scores, vocabulary.decode(ids.tolist()) == value)
+                                for value, (ids, scores) in zip(texts, encode(vocabulary, texts))],
+                               columns=["ids", "scores", "restored"])
 
     own = [c for c in docs.columns if c not in ("ids", "scores", "restored")]
-    return docs.select(*own, encode(F.col(text)).alias("_s")).select(*own, "_s.*")
+    return docs.select(*own, add(F.col(text)).alias("_s")).select(*own, "_s.*")
 
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,15 +147,22 @@ def test_extraction():
 def test_segmentation_equals_all_ways_and_restores_texts(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    lattice = segmentation.PieceLattice(model)
-    for text in ("the cat  x", "né à", "tail ", "日本 語"):
-        coded = (" " + text).replace(" ", segmentation.BLANK)
-        ways = [[0.0]]
-        for ending in lattice.lattice(coded)[1][1:]:
-            ways.append([total + score for _, start, score, _ in ending for total in ways[start]])
-        best = sorted(ways[-1], reverse=True)[:3]
-        assert np.allclose([s.score for s in lattice.n_best(coded, 3)], best)
-        assert np.allclose(segmentation.TextEncoder(lattice).encode(text)[1], best)
+    vocabulary = segmentation.Vocabulary(model)
+    texts = ["the cat  x", "né à", "tail ", "日本 語", ""]
+    for text, (ids, scores) in zip(texts, segmentation.encode(vocabulary, texts)):
+        lattice = segmentation.Lattice(vocabulary, [text])
+        # Every way to reach each position, from the mark before the text on.
+        ways = [[], [0.0]]
+        for end in range(2, len(lattice.pieces)):
+            costs = vocabulary.costs[lattice.pieces[end]]
+            ways.append([total + cost for length, cost in zip(range(vocabulary.longest, 0, -1), costs)
+                         if cost < np.inf for total in ways[end - length]])
+        best = [-cost for cost in sorted(ways[-1])[:20]]
+        found = segmentation.n_best(vocabulary, text, 20)
+        assert np.allclose([s.score for s in found], best)
+        assert len({tuple(s.ids) for s in found}) == len(found)
+        assert {vocabulary.decode(s.ids.tolist()) for s in found} == {text}
+        assert np.allclose(scores, best[:3]) and ids.tolist() == found[0].ids.tolist()
     texts = spark.createDataFrame([(t,) for t in [*ODD, "▁ sign", json.dumps(ODD)]], "text string")
     assert all(r.restored for r in segmentation.segment(texts, model).collect())
 
