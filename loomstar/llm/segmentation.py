@@ -76,7 +76,7 @@ class Vocabulary:
         self.longest = max(map(len, pieces), default=1)
 
         characters = sorted({c for piece in pieces for c in piece})
-        self.codes = np.zeros(0x110000, np.int64)
+        self.codes = np.zeros(0x110000, np.int32)
         self.codes[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
         # Texts have blanks where pieces have a sign for them; where a text has that sign, it is coded as bytes.
         self.codes[ord(" ")], self.codes[ord(BLANK)] = self.codes[ord(BLANK)], 0
@@ -98,13 +98,14 @@ class Vocabulary:
             placed = self.keys[slots] == keys[left]
             self.children[slots[placed]] = left[placed] + 1
             left, slots = left[~placed], (slots[~placed] + 1) & (len(self.keys) - 1)
+        self.first = self.follow(np.zeros(self.width, np.int64), np.arange(self.width))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def follow(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The nodes that one more character leads to; 0 if no piece goes on like that."""
-        keys = nodes * self.width + codes
+        keys = nodes.astype(np.int64) * self.width + codes
         slots = self.slots(keys)
         there = self.keys[slots]
         astray = np.flatnonzero((there != keys) & (there >= 0))
@@ -137,16 +138,18 @@ class Lattice:
         codes = v.codes[self.characters]
         self.pieces = np.full((n + 1, v.longest), v.none, np.int32)
         reach = np.arange(1, n + 1)
-        starts, nodes = np.arange(n), np.zeros(n, np.int64)
+        starts, nodes = np.arange(n), None
         for length in range(1, v.longest + 1):
-            nodes = v.follow(nodes, codes[starts + length - 1])
-            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
+            nodes = v.first[codes] if length == 1 else v.follow(nodes, codes[starts + length - 1])
+            known = np.flatnonzero(nodes)
+            starts, nodes = starts[known], nodes[known]
             found = v.piece_at[nodes]
             self.pieces[starts + length, v.longest - length] = found
             ends = starts[found != v.none]
             reach[ends] = ends + length
             inside = starts + length < n
-            starts, nodes = starts[inside], nodes[inside]
+            if not inside.all():
+                starts, nodes = starts[inside], nodes[inside]
         single = self.pieces[1:, -1]
         lengths = 1 + sum((self.characters >= limit).astype(np.int32) for limit in (0x80, 0x800, 0x10000))
         coded = np.where(self.characters == ord(MARK), v.mark, v.none + lengths)
@@ -186,7 +189,7 @@ class Lattice:
             at = at[~self.meeting[at]]
             self.best[at] = True
         self.ends = np.flatnonzero(self.best)[1:]
-        rows, columns = np.nonzero(self.pieces[self.ends] != v.none)
+        rows, columns = np.divmod(np.flatnonzero(self.pieces[self.ends] != v.none), v.longest)
         ends, lengths = self.ends[rows], v.longest - columns
         other = lengths != self.last[ends]
         self.left_at, self.left_to = ends[other], (ends - lengths)[other]
@@ -282,11 +285,11 @@ def segment(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
 
     ``restored`` tells whether decoding the ids gave the text again.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
 
     @F.pandas_udf("ids array<int>, scores array<double>, restored boolean")
     def add(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = shared.value
         for column in batches:
             texts = [value or "" for value in column]
             yield pd.DataFrame([(ids, scores, vocabulary.decode(ids.tolist()) == value)
