@@ -55,11 +55,12 @@ FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs
 
 
 class Piece(NamedTuple):
-    """A tag (``text`` is None) or a run of text, with the elements around it."""
+    """A tag (``text`` is None) or a run of text, with the elements around it and where in the page each of them starts."""
 
     tag: str
     text: str | None
     around: tuple[str, ...]
+    starts: tuple[int, ...]
 
 
 def element_key(tag: str, attributes: str) -> str:
@@ -75,10 +76,11 @@ def is_furniture(key: str) -> bool:
 
 def read_page(page: str) -> Iterator[Piece]:
     around: tuple[str, ...] = ()
+    starts: tuple[int, ...] = ()
     at = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield Piece("", page[at:m.start()], around)
+            yield Piece("", page[at:m.start()], around, starts)
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -87,15 +89,16 @@ def read_page(page: str) -> Iterator[Piece]:
             if not m["close"]:
                 key = element_key(tag, m["attributes"])
                 around = (*around, key if tag in CONTAINERS or is_furniture(key) else tag)
+                starts = (*starts, m.start())
             else:
                 # Closes the innermost such element and all that were left open in it.
                 for i in range(len(around) - 1, -1, -1):
                     if around[i].split(".", 1)[0] == tag:
-                        around = around[:i]
+                        around, starts = around[:i], starts[:i]
                         break
-        yield Piece(tag, None, around)
+        yield Piece(tag, None, around, starts)
     if at < len(page):
-        yield Piece("", page[at:], around)
+        yield Piece("", page[at:], around, starts)
 
 
 class Scores(NamedTuple):
@@ -105,23 +108,36 @@ class Scores(NamedTuple):
     tags: dict[str, float]
 
     def word(self, around: tuple[str, ...]) -> float:
-        """Words count as part of the worst element that holds them."""
-        return min((-3.0 if is_furniture(k) else self.elements.get(k, 1.0) for k in around if k not in NEUTRAL),
-                   default=0.5)
+        """Words in furniture are furniture; others count as part of the innermost element that is known.
+
+        Elements with names of their own say more than plain ones.
+        """
+        if any(map(is_furniture, around)):
+            return -3.0
+        known = [k for k in reversed(around) if k in self.elements]
+        named = [k for k in known if "." in k or k in LABELS]
+        return self.elements[(named or known)[0]] if known else 1.0 if around else 0.5
 
 
 def count_labelled(page: str) -> tuple[Counter, Counter]:
-    """How many words per element, and tags, a labelled page has inside and outside its article."""
+    """How many words per element, and tags, a labelled page has inside and outside its article.
+
+    A word counts for every element around it. What stands beside the article
+    says nothing about the elements that hold both.
+    """
     words, tags = Counter(), Counter()
     pieces = list(read_page(page))
-    if len({p.around for p in pieces if p.around and p.around[-1].split(".")[0] in LABELS}) != 1:
+    labelled = [p for p in pieces if p.around and p.around[-1].split(".")[0] in LABELS]
+    if len({p.around for p in labelled}) != 1:
         return words, tags
+    holders = {start for p in labelled for start in p.starts}
     for p in pieces:
         inside = (any(k.split(".")[0] in LABELS for k in p.around) and not any(map(is_furniture, p.around)))
         if p.text is None:
             tags[p.tag, inside] += 1
-        elif p.around:
-            words[p.around[-1], inside] += len(p.text.split())
+        elif n := len(p.text.split()):
+            for key in {k for k, start in zip(p.around, p.starts) if k not in NEUTRAL and (inside or start not in holders)}:
+                words[key, inside] += n
     return words, tags
 
 

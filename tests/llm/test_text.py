@@ -144,6 +144,15 @@ def test_extraction():
     assert extraction.main_text(None, scores) == extraction.main_text("<p>", scores) == ""
 
 
+def test_extraction_learns_from_indented_pages_with_skip_links(spark):
+    page = ("<html>\n <body>\n  <a href='#c'>Skip to content</a>\n  <div class='page'>\n   <div class='links'><a>Home</a> <a>News</a></div>"
+            "\n   <{0}>\n    <p>Ten words of text that are all part of this.</p>\n   </{0}>\n  </div>\n </body>\n</html>")
+    scores = extraction.learn_scores(spark.createDataFrame([(page.format("article"),)] * 5, "html string"))
+    assert scores.elements["body"] > 0 > scores.elements["div.links"]
+    assert extraction.main_text(page.format("article"), scores).endswith("Ten words of text that are all part of this.")
+    assert extraction.main_text("<body>\n<p>Plain text right in the body.</p>\n</body>", scores) == "Plain text right in the body."
+
+
 def test_segmentation_equals_all_ways_and_restores_texts(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
