@@ -3,15 +3,17 @@
 A page is read as a sequence of tags and words. Tags score below zero. Words
 score by the elements around them: above zero where such elements hold article
 text, below zero where they hold menus, adverts and the like. One linear scan
-finds the stretch with the highest sum, and its words outside page furniture are
-the main text.
+finds the stretch with the highest sum. It shows which element holds the content:
+an ``article`` or ``main`` element, or else the smallest one around the stretch.
+All words of that element outside page furniture are the main text, so short
+blocks at its edges stay.
 
 The scores come from labelled pages: those that mark their own article with an
 ``article`` or ``main`` element. Elements that no labelled page has are judged by
 the names that page authors give to furniture.
 
 Edge cases: null or empty HTML, and pages without a stretch above zero, have an
-empty text. Of equally good stretches the first one counts. Comments, tags and
+empty text. If only the page itself holds the stretch, links beyond it are a menu. Of equally good stretches the first one counts. Comments, tags and
 scripts that are never closed run to the end of their tag or page. Repeated rows
 are extracted one by one; columns named like the results are replaced.
 """
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import html
 import math
+import os
 import re
 from collections import Counter
 from typing import Iterator, NamedTuple
@@ -74,6 +77,11 @@ def is_furniture(key: str) -> bool:
     return tag in FURNITURE_TAGS or tag not in ("article", "body", "main") and not FURNITURE_NAMES.isdisjoint(names)
 
 
+def in_article(around: tuple[str, ...]) -> bool:
+    """Whether words are part of a marked article and not of furniture in it."""
+    return any(k.split(".")[0] in LABELS for k in around) and not any(map(is_furniture, around))
+
+
 def read_page(page: str) -> Iterator[Piece]:
     around: tuple[str, ...] = ()
     starts: tuple[int, ...] = ()
@@ -132,7 +140,7 @@ def count_labelled(page: str) -> tuple[Counter, Counter]:
         return words, tags
     holders = {start for p in labelled for start in p.starts}
     for p in pieces:
-        inside = (any(k.split(".")[0] in LABELS for k in p.around) and not any(map(is_furniture, p.around)))
+        inside = in_article(p.around)
         if p.text is None:
             tags[p.tag, inside] += 1
         elif n := len(p.text.split()):
@@ -175,6 +183,29 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return where
 
 
+def content_elements(stretch: list[Piece]) -> set[int]:
+    """Where the elements start that hold the content, of which this is the best stretch; empty if it is the whole page."""
+    held = Counter()
+    around: dict[tuple[int, ...], tuple[str, ...]] = {}
+    for p in stretch:
+        if p.text is not None and p.text.strip() and not any(map(is_furniture, p.around)):
+            held[p.starts] += len(p.text.split())
+            around[p.starts] = p.around
+    labelled = Counter()
+    for starts, n in held.items():
+        label = next((start for start, key in zip(starts, around[starts]) if key.split(".")[0] in LABELS), None)
+        if label is not None:
+            labelled[label] += n
+    if labelled and 2 * labelled.total() >= held.total():
+        return set(labelled)
+    common = os.path.commonprefix(list(held))
+    keys = next(iter(around.values()), ())[:len(common)]
+    # Lists, tables and sections are parts of a text.
+    while keys and (keys[-1] in NEUTRAL or keys[-1].split(".")[0] == "section"):
+        keys = keys[:-1]
+    return {common[len(keys) - 1]} if keys and keys[-1].split(".")[0] != "body" else set()
+
+
 def main_text(page: str | None, scores: Scores) -> str:
     """The page's main text; blocks and white space become single blanks."""
     pieces = list(read_page(page or ""))
@@ -189,8 +220,19 @@ def main_text(page: str | None, scores: Scores) -> str:
             # A run of furniture costs the same however long, so an advert doesn't cut an article in two.
             values.append(max(-3.0, known[p.around] * len(p.text.split())))
     start, end = best_stretch(values)
-    kept = [" " * (p.tag not in INLINE) if p.text is None else p.text
-            for p, value in zip(pieces[start:end], values[start:end]) if p.text is None or value >= 0]
+    if start == end:
+        return ""
+    content = content_elements(pieces[start:end])
+    kept = []
+    for i, (p, value) in enumerate(zip(pieces, values)):
+        if p.text is None:
+            kept.append(" " * (p.tag not in INLINE))
+        elif content:
+            # In a marked article only furniture goes, whatever its other elements hold on other pages.
+            if not content.isdisjoint(p.starts) and (value >= 0 or in_article(p.around)):
+                kept.append(p.text)
+        elif value >= 0 and (start <= i < end or "a" not in [q.tag for q in pieces[max(0, i - 1):i + 2]]):
+            kept.append(p.text)
     return " ".join(html.unescape("".join(kept)).split())
 
 

@@ -149,10 +149,19 @@ def test_extraction_learns_from_indented_pages_with_skip_links(spark):
             "\n   <{0}>\n    <p>Ten words of text that are all part of this.</p>\n   </{0}>\n  </div>\n </body>\n</html>")
     scores = extraction.learn_scores(spark.createDataFrame([(page.format("article"),)] * 5, "html string"))
     assert scores.elements["body"] > 0 > scores.elements["div.links"]
-    assert extraction.main_text(page.format("article"), scores).endswith("Ten words of text that are all part of this.")
+    assert extraction.main_text(page.format("article"), scores) == "Ten words of text that are all part of this."
     assert extraction.main_text("<body>\n<p>Plain text right in the body.</p>\n</body>", scores) == "Plain text right in the body."
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div class='text'"])
+def test_extraction_keeps_short_blocks_at_the_edges(holder):
+    scores = extraction.Scores({}, {"li": -0.5, "a": -0.5, "div": -0.5, "h1": -0.1, "p": -0.1})
+    page = (f"<body><nav><a>Home</a></nav><div>Our site</div><{holder}><h1>A title</h1><div class='ad'>Buy this now</div>"
+            "<p>Some words that make up the text.</p><p>And some more of them.</p><ul><li><a>One</a></li><li><a>Two</a></li></ul>"
+            f"</{holder.split()[0]}><footer>The end</footer></body>")
+    assert extraction.main_text(page, scores) == "A title Some words that make up the text. And some more of them. One Two"
+
+
 def test_segmentation_equals_all_ways_and_restores_texts(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
