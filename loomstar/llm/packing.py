@@ -31,6 +31,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from .common import checkpoint, read_documents
 
@@ -172,22 +173,26 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
     def encode(batches):
         encoding = byte_level_encoding(shared.value)
         for batch in batches:
-            rows = [(doc, i, start, len(ids), zlib.crc32(ids.tobytes()))
+            rows = [(doc, i, start, len(ids), ids)
                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     for i, (start, ids) in enumerate(cut(document_ids(encoding, text), capacity))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in
-                 enumerate([batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in
+                       enumerate([batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64()])]
+            ends = np.cumsum([0, *[r[3] for r in rows]], dtype=np.int32)
+            ids = np.concatenate([np.zeros(0, np.int32), *[r[4] for r in rows]], dtype=np.int32, casting="unsafe")
+            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                                             ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+        encode, f"doc_id {kind}, piece int, start long, length long, ids array<int>")
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, by: list[str] | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
+    Pieces of one length are ranked by the columns ``by``, or else by all.
+
     ``pieces`` is read several times and has to be the same each time: pass a
     stored table or a checkpoint.
     """
@@ -199,12 +204,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     groups = max(1, sum(histogram.values()) // RANKED_TOGETHER)
     own = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    grouped = pieces.select(*own, F.pmod(F.xxhash64(*own), F.lit(groups)).alias("_group"))
+    grouped = pieces.select(*own, F.pmod(F.xxhash64(*(by or own)), F.lit(groups)).alias("_group"))
     counted = grouped.groupBy("length", "_group").count()
     before = counted.selectExpr(
         "length", "_group",
         "sum(count) OVER (PARTITION BY length ORDER BY _group) - count AS _before")
-    order = ", ".join(f"`{c}`" for c in own)
+    order = ", ".join(f"`{c}`" for c in by or own)
     ranked = (grouped.join(before, ["length", "_group"])
               .withColumn("_rank", F.expr("_before - 1 + row_number() OVER "
                                           f"(PARTITION BY length, _group ORDER BY {order})")))
@@ -217,14 +222,27 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
                          (F.col("_offset") + F.floor(nth / F.col("_bins")) * F.col("length")).alias("offset"))
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, as little-endian numbers of four bytes."""
+    values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Tokenise ``doc_id, text`` and pack the pieces."""
+    """Tokenise ``doc_id, text`` and pack the pieces: one row per piece, with its ``ids`` and its place in a sequence."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    return pack(checkpoint(tokenized_pieces(docs, tokenizer_json, capacity)), capacity)
+    pieces = checkpoint(tokenized_pieces(docs, tokenizer_json, capacity)
+                        .withColumns({"_digest": F.xxhash64("ids"), "_row": F.monotonically_increasing_id()}))
+    # Ranking sorts all pieces, so the ids join only afterwards. Rows are numbered, as ``doc_id`` may repeat.
+    placed = pack(pieces.drop("ids"), capacity, ["doc_id", "piece", "start", "length", "_digest"])
+    return placed.join(pieces.select("_row", "ids"), "_row").select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every document with the tokenizer in the folder that TOKENIZER_DIR names."""
-    return pack_documents(read_documents(spark, data_dir, "doc_id", "text"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack every document with the tokenizer in the folder that TOKENIZER_DIR names; a checksum stands for the ids."""
+    packed = pack_documents(read_documents(spark, data_dir, "doc_id", "text"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

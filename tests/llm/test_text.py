@@ -80,12 +80,18 @@ def test_packing_is_gapless_whole_and_tight(docs, rows):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = got[got.doc_id == i].sort_values("piece")
         assert pieces.length.sum() == len(ids) and (pieces.length[1:] == 256).all()
-        assert [zlib.crc32(ids[a:a + n].tobytes()) for a, n in zip(pieces.start, pieces.length)] == list(pieces.ids_crc32)
+        assert [ids[a:a + n].tolist() for a, n in zip(pieces.start, pieces.length)] == list(map(list, pieces.ids))
     for _, one in got.sort_values("offset").groupby("sequence_id"):
         assert list(one.offset) == list(one.length.cumsum() - one.length) and one.length.sum() <= 256
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 256) + 1
 
 
+def test_checksums_of_ids(spark):
+    rows = [([1, 70000, 3],), ([],), ([5],)]
+    got = spark.createDataFrame(rows, "ids array<int>").select(packing.ids_crc32("ids").alias("c")).collect()
+    assert [r.c for r in got] == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids, in rows]
+
+
 def test_large_pieces_pair_with_the_longest_that_fits():
     placed = packing.Packer(12).pack({12: 1, 7: 2, 5: 3, 2: 1, 1: 1})
     bins = {}
