@@ -147,23 +147,23 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     """An encoder for the byte-level BPE vocabulary in a ``tokenizers`` file.
 
     It gives the same ids several times faster. Its ids have to follow the order
-    of the merges, as they do in files trained by that library. Names of special
-    tokens that occur in a text are ordinary text.
+    of the merges, as they do in files trained by that library. Where the name of
+    an added token, such as ``<|endoftext|>``, stands in a text, it is that token.
     """
     # Such files write each byte as one printable character: itself if it has one, else one from 256 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     model = json.loads(tokenizer_json)
-    special = {x["content"] for x in model.get("added_tokens", []) if x["special"]}
+    added = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
     ranks = {bytes(map(byte_of.__getitem__, token)): i
-             for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             for token, i in model["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def document_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """The ids of a whole text and the closing id."""
-    return np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
+    return np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

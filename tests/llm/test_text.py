@@ -13,7 +13,8 @@ import pytest
 from loomstar.llm import extraction, jaccard, language, licenses, packing, quality, repeats, segmentation
 
 # Made-up texts with the cases that break text jobs.
-ODD = [None, "", "   ", "a", "\n\t", "...!!", "Under the MIT License", "x" * 5000, "é" * 40, "word " * 3000, "a  b \n c", "Ω≈ç√ 日本"]
+ODD = [None, "", "   ", "a", "\n\t", "...!!", "Under the MIT License", "x" * 5000, "é" * 40, "word " * 3000, "a  b \n c", "Ω≈ç√ 日本",
+       "one  <|endoftext|> two<|endoftext|><|endoftext|>\n"]
 
 
 def words(rng, n, vocabulary=400):
