@@ -15,8 +15,12 @@ times its size, so only some suffixes are looked at:
    intervals: at each depth, an interval holds all occurrences of one string.
    Those that also extend alike to the left, far enough to make up ``LENGTH``
    bytes, are one repeat; occurrences after its first document are removed.
+4. Anchors with many such occurrences are not sorted, as one task would have to
+   hold them all. Each window around them is hashed instead, and the first
+   document of each hash is found by an aggregation that combines rows early.
 
-Surroundings are compared by 64-bit hashes in step 2, as are left extensions.
+Surroundings are compared by 64-bit hashes in step 2, as are left extensions and
+the windows of step 4.
 
 Edge cases: null texts count as empty, and texts shorter than ``LENGTH`` stay whole.
 Of documents with equal texts, the one with the smallest id stays. ``doc_id`` names one text;
@@ -41,6 +45,9 @@ LENGTH = 50
 ANCHOR = 16
 # How far left of an anchor a window that holds it can start.
 REACH = LENGTH - ANCHOR
+# Open occurrences of an anchor that are sorted together, at most, and occurrences that a task sorts, about.
+TOGETHER = 2_000
+IN_TASK = 500_000
 
 
 def sliding(values: np.ndarray, width: int, extreme) -> np.ndarray:
@@ -153,21 +160,56 @@ def surroundings(docs: DataFrame, open_places: DataFrame) -> DataFrame:
                         "left binary, right binary"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: sorted pairs of start and end byte that cover all repeats of earlier documents.
+def window_rows(docs: DataFrame, open_places: DataFrame) -> DataFrame:
+    """A hash for each window that holds one of the places, and by how many bytes it starts before it (``r``)."""
+    def find(batches):
+        for batch in batches:
+            for doc, text, places in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                data = text_bytes(text)
+                at = np.array([p["at"] for p in places])
+                starts = at[:, None] - np.arange(REACH + 1)
+                which, r = np.nonzero((starts >= 0) & (starts + LENGTH <= len(data)))
+                starts = starts[which, r]
+                hashes = mix(RangeHashes(data).of(starts, starts + LENGTH) + r.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(doc, len(r)), pa.array(at[which], pa.int32()), pa.array(r, pa.int32()),
+                     pa.array(hashes.view(np.int64))], ["doc_id", "at", "r", "window"])
 
-    Spans may overlap, and the last may reach beyond the text. Documents without any have no row.
+    return (docs.select("doc_id", "text").join(open_places, "doc_id").select("doc_id", "text", "places")
+            .mapInArrow(lambda batches: gathered(find(batches)),
+                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, r int, window long"))
+
+
+def anchor_places(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """For each document, the places of anchors that other documents have too.
+
+    ``settled`` ones have all their surroundings in an earlier document. Of the
+    others, ``common`` has those whose anchor has more than ``together`` of them,
+    and ``places`` the rest.
     """
     marked = (anchor_rows(docs).repartition("anchor")
-              .withColumn("first_alike", F.expr("min(doc_id) OVER (PARTITION BY anchor, around)"))
+              .withColumn("settled", F.expr("min(doc_id) OVER (PARTITION BY anchor, around) < doc_id"))
               .withColumns({"first": F.expr("min(doc_id) OVER (PARTITION BY anchor)"),
-                            "last": F.expr("max(doc_id) OVER (PARTITION BY anchor)")})
-              .filter("first < last").withColumn("settled", F.expr("first_alike < doc_id"))
+                            "last": F.expr("max(doc_id) OVER (PARTITION BY anchor)"),
+                            "open": F.expr("count(CASE WHEN NOT settled THEN 1 END) OVER (PARTITION BY anchor)")})
               # An occurrence is open if it is new here, but the anchor isn't the only thing that repeats.
-              .withColumn("place", F.struct("at", "anchor")))
-    by_doc = checkpoint(marked.groupBy("doc_id").agg(
+              .filter("first < last").withColumn("place", F.struct("at", "anchor")))
+    many = F.col("open") > together
+    return checkpoint(marked.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("settled"), F.col("at"))).alias("settled"),
-        F.collect_list(F.when(~F.col("settled"), F.col("place"))).alias("places")))
+        F.collect_list(F.when(~F.col("settled") & ~many, F.col("place"))).alias("places"),
+        F.collect_list(F.when(~F.col("settled") & many, F.col("place"))).alias("common")))
+
+
+def repeated_spans(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """``doc_id, spans``: sorted pairs of start and end byte that cover all repeats of earlier documents.
+
+    Spans may overlap, and the last may reach beyond the text. Documents without any have no row.
+    """
+    by_doc = anchor_places(docs, together)
+    sizes = by_doc.agg(F.sum(F.size("places")).alias("places"), F.sum(F.size("common")).alias("common")).first()
+    tasks = (sizes["places"] or 0) // IN_TASK
+    more = [tasks] if tasks > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
     def compare(batches):
         held = [b for b in batches if b.num_rows]
@@ -179,10 +221,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield from kept.to_batches()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ends = (surroundings(docs, by_doc.filter(F.size("places") > 0).select("doc_id", "places")).repartition("anchor")
+    ends = (surroundings(docs, by_doc.filter(F.size("places") > 0).select("doc_id", "places")).repartition(*more, "anchor")
             .mapInArrow(compare, f"doc_id {kind}, at int, windows long"))
     inside = by_doc.select("doc_id", F.explode("settled").alias("at"), F.lit(2 ** (REACH + 1) - 1).cast("long").alias("windows"))
-    return checkpoint(ends.union(inside).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "windows"))).alias("places"))
+    found = ends.union(inside)
+    if sizes["common"]:
+        windows = window_rows(docs, by_doc.filter(F.size("common") > 0).select("doc_id", F.col("common").alias("places")))
+        firsts = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                  .filter("first < last").select("window", "first"))
+        found = found.union(windows.join(firsts, "window").filter("first < doc_id")
+                            .select("doc_id", "at", F.expr("shiftleft(1L, r)").alias("windows")))
+    return checkpoint(found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "windows"))).alias("places"))
                       .select("doc_id", F.pandas_udf(merged_spans, "array<array<int>>")("places").alias("spans")))
 
 

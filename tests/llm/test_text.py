@@ -56,7 +56,8 @@ def test_jaccard_equals_all_pairs(docs, rows):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_repeats_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 3, 0])
+def test_repeats_equal_brute_force(docs, rows, together):
     seen, want = set(), {}
     for i, text in rows:
         data = (text or "").encode()
@@ -67,11 +68,17 @@ def test_repeats_equal_brute_force(docs, rows):
                 gone[j:j + 50] = True
         seen.update(windows)
         want[i] = hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest()
-    spans = {r.doc_id: r.spans for r in repeats.repeated_spans(docs).collect()}
+    spans = {r.doc_id: r.spans for r in repeats.repeated_spans(docs, together).collect()}
     assert {i: hashlib.sha256(repeats.remaining(t, spans.get(i))[0]).hexdigest() for i, t in rows} == want
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_open_places_of_an_anchor_are_sorted_in_bounded_groups(docs):
+    places = repeats.anchor_places(docs, 3)
+    count = lambda column: [r["count"] for r in places.selectExpr(f"explode({column}.anchor) AS anchor").groupBy("anchor").count().collect()]
+    assert max(count("places")) <= 3 < min(count("common"))
+
+
 def test_packing_is_gapless_whole_and_tight(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
