@@ -25,7 +25,7 @@ import os
 from typing import Iterator, NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +43,25 @@ class Segmentation(NamedTuple):
     ids: np.ndarray
 
 
+def spellings(source) -> list[bytes]:
+    """What each id of a SentencePiece model stands for."""
+    spelled = []
+    for i in range(source.get_piece_size()):
+        piece = source.id_to_piece(i)
+        if source.is_byte(i):
+            spelled.append(bytes([int(piece[1:-1], 16)]))
+        elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
+            spelled.append(b"")
+        else:
+            spelled.append(piece.replace(BLANK, " ").encode())
+    return spelled
+
+
+def spelled_text(spelled: list[bytes], ids: list[int]) -> str:
+    """The text of a segmentation, without the blank put before it."""
+    return b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model, as a tree of their characters in a hash table."""
 
@@ -53,7 +72,7 @@ class Vocabulary:
         size = source.get_piece_size()
         pieces: dict[str, int] = {}
         self.bytes = np.zeros(256, np.int32)
-        self.spelled: list[bytes] = []
+        self.spelled = spellings(source)
         # After the pieces: no piece, characters of one to four bytes, and the mark.
         self.none, self.mark = size, size + 5
         self.costs = np.full(size + 6, np.inf)
@@ -61,11 +80,7 @@ class Vocabulary:
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
-                self.spelled.append(bytes([int(piece[1:-1], 16)]))
-            elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
-                self.spelled.append(b"")
-            else:
-                self.spelled.append(piece.replace(BLANK, " ").encode())
+            elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 # No piece has a blank after another character.
                 if BLANK not in piece.lstrip(BLANK):
                     pieces[piece] = i
@@ -116,8 +131,7 @@ class Vocabulary:
         return np.where(self.keys[slots] == keys, self.children[slots], 0)
 
     def decode(self, ids) -> str:
-        """The text of a segmentation, without the blank put before it."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return spelled_text(self.spelled, ids)
 
 
 class Lattice:
@@ -242,67 +256,113 @@ class Lattice:
         spelled[spelled > v.none] = v.bytes[np.frombuffer(coded.tobytes().decode("utf-32-le").encode(), np.uint8)]
         return spelled, counts
 
-    def best_ids(self) -> list[np.ndarray]:
-        """Ids of the best segmentation of each text."""
-        ids, counts = self.spell(self.ends, self.last[self.ends])
-        total = np.append(0, np.cumsum(counts))
-        return np.split(ids, total[np.searchsorted(self.ends, self.marks[1:-1], "right")])
-
     def best_scores(self) -> np.ndarray:
         """Scores of the best segmentation of each text."""
         at = np.flatnonzero(self.meeting)[1:]
         return -np.bincount(np.searchsorted(self.marks, at, "left") - 1, self.reached[at], len(self.marks) - 1)
 
-
-def n_best(vocabulary: Vocabulary, text: str, n: int) -> list[Segmentation]:
-    """The ``n`` best segmentations of a text, best first."""
-    lattice = Lattice(vocabulary, [text])
-    score, found = float(lattice.best_scores()[0]), []
-    for cost, places in lattice.detours(0, n):
+    def n_best(self, n: int) -> Iterator[list[Segmentation]]:
+        """The ``n`` best segmentations of each text, best first; fewer, if there are no more."""
+        best, counts = self.spell(self.ends, self.last[self.ends])
+        # How many ids of the best segmentations come before each position at which these cut.
+        before = np.append(0, np.cumsum(counts))[np.cumsum(self.best) - 1]
+        texts = [self.detours(text, n) for text in range(len(self.marks) - 1)]
+        ways = [[self.replaced(places) for _, places in found] for found in texts]
+        steps = np.array([step for found in ways for way in found for _, _, path in way for step in path], np.int64).reshape(-1, 2)
+        other, counts = self.spell(steps[:, 0], steps[:, 1])
+        spelled, step = np.append(0, np.cumsum(counts)), 0
+        for text, (found, score) in enumerate(zip(texts, self.best_scores().tolist())):
+            result = []
+            for (cost, _), way in zip(found, ways[text]):
+                parts, at = [], before[self.marks[text]]
+                for start, end, path in way:
+                    parts += [best[at:before[start]], other[spelled[step]:spelled[step + len(path)]]]
+                    at, step = before[end], step + len(path)
+                parts.append(best[at:before[self.marks[text + 1]]])
+                result.append(Segmentation(score - cost, np.concatenate(parts) if way else parts[0]))
+            yield result
+
+    def replaced(self, places: tuple) -> list[tuple[int, int, list[tuple[int, int]]]]:
+        """Where a segmentation differs from the best: start, end, and the end and length of each piece between, in order."""
         leave = {}
         while places:
             (end, start), places = places
             leave[end] = start
-        cuts = [int(lattice.marks[1])]
-        while cuts[-1] > 1:
-            cuts.append(leave.get(cuts[-1], int(cuts[-1] - lattice.last[cuts[-1]])))
-        ends = np.array(cuts[::-1])
-        found.append(Segmentation(score - cost, lattice.spell(ends[1:], np.diff(ends))[0]))
-    return found
+        found = []
+        for end in sorted(leave):
+            if self.best[end]:
+                at, path = end, []
+                while not path or not self.best[at]:
+                    to = leave[at] if at in leave else int(at - self.last[at])
+                    path.append((at, at - to))
+                    at = to
+                found.append((at, end, path[::-1]))
+        return found
 
 
-def encode(vocabulary: Vocabulary, texts: list[str], n: int = 3) -> Iterator[tuple[np.ndarray, list[float]]]:
-    """For each text, the ids of its best segmentation and the scores of the ``n`` best (fewer, if there are no more)."""
+def n_best(vocabulary: Vocabulary, text: str, n: int) -> list[Segmentation]:
+    """The ``n`` best segmentations of a text, best first."""
+    return next(encode(vocabulary, [text], n))
+
+
+def encode(vocabulary: Vocabulary, texts: list[str], n: int = 3) -> Iterator[list[Segmentation]]:
+    """The ``n`` best segmentations of each text, best first; fewer, if there are no more."""
     groups = np.cumsum([len(text) for text in texts]) // TOGETHER
     for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1) if texts else ():
-        lattice = Lattice(vocabulary, [texts[i] for i in part])
-        for i, (ids, score) in enumerate(zip(lattice.best_ids(), lattice.best_scores().tolist())):
-            yield ids, [score - cost for cost, _ in lattice.detours(i, n)]
+        yield from Lattice(vocabulary, [texts[i] for i in part]).n_best(n)
 
 
-def segment(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Add the best segmentation of each text as ``ids``, ``scores`` of the three best, and ``restored``.
+def lists(values: list, items: pa.Array) -> pa.ListArray:
+    """An array of lists that are as long as ``values`` and share out ``items``."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), items)
 
-    ``restored`` tells whether decoding the ids gave the text again.
-    """
+
+def segment(docs: DataFrame, model: bytes, text: str = "text", n: int = 3) -> DataFrame:
+    """Add ``segmentations``, the ``n`` best of each text with their ``ids`` and ``score``, best first."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
 
-    @F.pandas_udf("ids array<int>, scores array<double>, restored boolean")
-    def add(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("array<struct<ids:array<int>,score:double>>")
+    def add(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
         for column in batches:
-            texts = [value or "" for value in column]
-            yield pd.DataFrame([(ids, scores, vocabulary.decode(ids.tolist()) == value)
-                                for value, (ids, scores) in zip(texts, encode(vocabulary, texts))],
-                               columns=["ids", "scores", "restored"])
+            found = list(encode(vocabulary, [value or "" for value in column.to_pylist()], n))
+            each = [s for some in found for s in some]
+            ids = lists([s.ids for s in each], pa.array(np.concatenate([np.zeros(0, np.int32), *[s.ids for s in each]])))
+            yield lists(found, pa.StructArray.from_arrays([ids, pa.array([s.score for s in each], pa.float64())], ["ids", "score"]))
 
-    own = [c for c in docs.columns if c not in ("ids", "scores", "restored")]
-    return docs.select(*own, add(F.col(text)).alias("_s")).select(*own, "_s.*")
+    own = [c for c in docs.columns if c != "segmentations"]
+    return docs.select(*own, add(F.col(text)).alias("segmentations"))
+
+
+def decode(segmented: DataFrame, model: bytes, segmentations: str = "segmentations") -> DataFrame:
+    """Add ``decoded``, the text that the ids of each segmentation stand for."""
+    from sentencepiece import SentencePieceProcessor
+
+    shared = segmented.sparkSession.sparkContext.broadcast(spellings(SentencePieceProcessor(model_proto=model)))
+
+    @F.arrow_udf("array<string>")
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            rows, each = column.offsets.to_numpy(), column.values
+            ids, ends = each.values.to_numpy(), each.offsets.to_numpy()[rows[0]:rows[-1] + 1]
+            # One at a time: as Python numbers, the ids of a whole batch would take ten times their size.
+            decoded = pa.array((spelled_text(shared.value, ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])), pa.string())
+            yield pa.ListArray.from_arrays(pa.array(rows - rows[0]), decoded, mask=column.is_null())
+
+    own = [c for c in segmented.columns if c != "decoded"]
+    return segmented.select(*own, texts(F.col(f"{segmentations}.ids")).alias("decoded"))
 
 
 def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment every document with the model in the folder that TOKENIZER_DIR names."""
+    """Segment every document with the model in the folder that TOKENIZER_DIR names.
+
+    ``ids_hash`` stands for the ids of the best segmentation and ``all_ids_hash``
+    for those of all; ``restored`` tells whether all of them decode to the text.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    return segment(read_documents(spark, data_dir, "doc_id", "text"), model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "scores", "restored")
+    best = F.col("segmentations")[0]["ids"]
+    return decode(segment(read_documents(spark, data_dir, "doc_id", "text"), model), model).select(
+        "doc_id", F.size(best).cast("long").alias("n_pieces"), F.xxhash64(best).alias("ids_hash"),
+        F.xxhash64("segmentations.ids").alias("all_ids_hash"), F.col("segmentations.score").alias("scores"),
+        F.forall("decoded", lambda text: text == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -181,7 +181,7 @@ def test_segmentation_equals_all_ways_and_restores_texts(spark):
         model = file.read()
     vocabulary = segmentation.Vocabulary(model)
     texts = ["the cat  x", "né à", "tail ", "日本 語", ""]
-    for text, (ids, scores) in zip(texts, segmentation.encode(vocabulary, texts)):
+    for text, three in zip(texts, segmentation.encode(vocabulary, texts)):
         lattice = segmentation.Lattice(vocabulary, [text])
         # Every way to reach each position, from the mark before the text on.
         ways = [[], [0.0]]
@@ -194,9 +194,13 @@ def test_segmentation_equals_all_ways_and_restores_texts(spark):
         assert np.allclose([s.score for s in found], best)
         assert len({tuple(s.ids) for s in found}) == len(found)
         assert {vocabulary.decode(s.ids.tolist()) for s in found} == {text}
-        assert np.allclose(scores, best[:3]) and ids.tolist() == found[0].ids.tolist()
+        assert np.allclose([s.score for s in three], best[:3])
+        assert [s.ids.tolist() for s in three] == [s.ids.tolist() for s in found[:3]]
     texts = spark.createDataFrame([(t,) for t in [*ODD, "▁ sign", json.dumps(ODD)]], "text string")
-    assert all(r.restored for r in segmentation.segment(texts, model).collect())
+    for r in segmentation.decode(segmentation.segment(texts, model, n=4), model).collect():
+        assert len(r.segmentations) == len(r.decoded) and set(r.decoded) == {r.text or ""}
+        assert len(r.decoded) == 4 or r.text != "word " * 3000
+        assert len({tuple(s.ids) for s in r.segmentations}) == len(r.segmentations)
 
 
 def test_empty_tables(spark):
