@@ -1,7 +1,8 @@
 """License scan with a positional index of rare words, in DataFrame functions only.
 
-The index is small: for each template, a licence phrase or sentence, it holds the
-words that fewest documents contain and their places in the template. A document
+The index is small: for each template, a licence phrase or sentence, it holds those
+words of its key phrase that fewest documents contain and their places in the
+template. Other words may differ, so a text can do without them. A document
 is looked at closely only if it has all of these words of a template. Where their
 places, each less its place in the template, meet in one start, the template may
 stand; its key phrase is then compared word by word at that start.
@@ -66,11 +67,17 @@ def document_frequency(words: DataFrame, vocabulary: list[str]) -> dict[str, int
     return {r["word"]: r["count"] for r in counted.collect()}
 
 
+def key_place(template: Template) -> int:
+    """How many words of the template come before its key."""
+    return template.words[:template.words.index(template.key)].count(" ")
+
+
 def rare_words(template: Template, frequency: dict[str, int]) -> list[tuple[str, int]]:
-    """The template's rarest words, rarest first, with their places; of equally rare ones, the longest."""
-    words = template.words.split()
-    ranked = sorted({w for w in words if words.count(w) == 1}, key=lambda w: (frequency.get(w, 0), -len(w), w))
-    return [(w, words.index(w)) for w in ranked[:INDEXED]]
+    """The rarest words of the template's key, rarest first, with their places in it; of equally rare ones, the longest."""
+    key = template.key.split()
+    at = key_place(template)
+    ranked = sorted(set(key), key=lambda w: (frequency.get(w, 0), -len(w), w))
+    return [(w, at + key.index(w)) for w in ranked[:INDEXED]]
 
 
 def relative_places(words: Column, word: str, place: int) -> Column:
@@ -81,7 +88,7 @@ def relative_places(words: Column, word: str, place: int) -> Column:
 def starts(words: Column, template: Template, index: list[tuple[str, int]]) -> Column:
     """All places, from 0, where the template stands in an array of words."""
     text, key = template.words.split(), template.key.split()
-    at = template.words[:template.words.index(template.key)].count(" ")
+    at = key_place(template)
     meeting = relative_places(words, *index[0])
     for rare, place in index[1:]:
         meeting = F.array_intersect(meeting, relative_places(words, rare, place))

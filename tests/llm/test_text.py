@@ -149,6 +149,15 @@ def test_licenses(spark):
     assert [r.n_words for r in got[3:8]] == [0, 0, 0, 1, 0]
 
 
+def test_license_sentences_may_differ_in_any_word_but_the_key(spark):
+    template = next(t for t in licenses.TEXTS if t.label == "bsd")
+    words, at = template.words.split(), licenses.key_place(template)
+    key = range(at, at + len(template.key.split()))
+    texts = [(i, " ".join([*words[:i], "other", *words[i + 1:]])) for i in range(len(words))]
+    got = licenses.scan(spark.createDataFrame(texts, "place int, text string")).collect()
+    assert {r.place: r.labels for r in got} == {i: "" if i in key else "bsd" for i in range(len(words))}
+
+
 def test_extraction():
     scores = extraction.Scores({"article": 3.0, "footer": -3.0}, {"p": -0.1, "li": -0.5, "a": -0.5, "div": -0.5})
     page = ("<nav><ul><li><a>Home</a></ul></nav><article><h1>T&eacute;st</h1><p>One <b>tw</b>o<br>three"
