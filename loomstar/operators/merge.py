@@ -108,3 +108,17 @@ def merge_counts(target: DataFrame, members: DataFrame, spec: TableSpec) -> tupl
                     F.count_if(F.col("t._hit").isNull()).alias("i"))
                .first())
     return int(row["m"]), int(row["i"])
+
+
+def merge_figures(target: DataFrame, members: DataFrame, spec: TableSpec, group: Column, alias: str) -> DataFrame:
+    """Per group of keys: batch keys already stored, batch keys not stored, and stored rows that get other values.
+
+    ``group`` is an expression over the business key, such as an order's month.
+    """
+    key = list(spec.business_key)
+    stored = target.select(*key, F.struct(*spec.tracked).alias("_old"))
+    pairs = members.select(*key, F.struct(*spec.tracked).alias("_new")).join(stored, key, "left")
+    changed = F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))
+    return (pairs.groupBy(*key).agg(F.max(F.col("_old").isNotNull()).alias("_hit"), F.count_if(changed).alias("_changed"))
+            .groupBy(group.alias(alias)).agg(F.count_if("_hit").alias("matched"), F.count_if(~F.col("_hit")).alias("inserted"),
+                                             F.sum("_changed").alias("changed")))

@@ -1,20 +1,19 @@
 """The customer report mart: per customer and month, what was spent and on what.
 
-The star is pre-aggregated once per customer, month, category, craftsman and
-day count, with partial aggregation before the shuffle. Measures (spend, fee,
-order count, mean price, median completion days, status counts), the
-favourite category (per month) and the favourite craftsman (per customer over
-all months) are then small aggregations of that one table. Customer details are attached after the
-aggregation, so the wide text columns never travel through the big shuffle.
+One aggregation over grouping sets reads the star once and pre-aggregates before its
+shuffle: per customer and month (spend, fee, order count, mean price, median
+completion days, status counts), per customer, month and category, and per customer
+and craftsman. Its result has few rows per customer. The favourite category and
+craftsman are picked from it with all of a customer's rows in one place. Customer
+details are attached last, so the wide text columns never travel through the big shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import mean_price, platform_fee, rounded_days, status_counts
-from ..operators.selection import winner_from_counts
 from ..schemas import CUSTOMER_COLUMNS, MART_COLUMNS, MART_SCHEMA
 from ..sources import read_warehouse
 from .star import star_rows
@@ -39,42 +38,6 @@ def monthly_measures(detail: DataFrame, keys: list[str] | None = None) -> DataFr
                     *[c for c in MART_COLUMNS if c.startswith("count_order_")]))
 
 
-def order_profile(star: DataFrame) -> DataFrame:
-    """Star rows pre-aggregated per customer, month, category, craftsman and day count.
-
-    Every report measure can be rebuilt from this table (sums add up, the median
-    uses the row counts as frequencies): the measures, the favourite category
-    and the favourite craftsman all start from it. Grouping keys are few per
-    customer, so a customer with a large share of orders collapses map-side.
-    """
-    return (star.groupBy("customer_id", "report_period", "product_type", "craftsman_id", "days_to_complete")
-            .agg(F.sum("product_price").alias("money"), F.count(F.lit(1)).alias("n"), *status_counts()))
-
-
-def measures_from_profile(profile: DataFrame) -> DataFrame:
-    """The report measures per customer and month from the pre-aggregated profile."""
-    keys = ["customer_id", "report_period"]
-    counters = [c for c in MART_COLUMNS if c.startswith("count_order_")]
-    return (profile.groupBy(*keys)
-            # Sums of sums gain digits; fewer keep the quotient exact enough to be rounded only once.
-            .agg(F.sum("money").cast("decimal(25,2)").alias("_money"), F.sum("n").alias("count_order"),
-                 F.percentile("days_to_complete", F.lit(0.5), F.col("n")).alias("_median"),
-                 *[F.sum(c).alias(c) for c in counters])
-            .select(*keys,
-                    F.col("_money").cast("decimal(15,2)").alias("customer_money"),
-                    platform_fee("_money").alias("platform_money"),
-                    "count_order",
-                    mean_price("_money", "count_order").alias("avg_price_order"),
-                    rounded_days("_median").alias("median_time_order_completed"),
-                    *counters))
-
-
-def _favourite(profile: DataFrame, group_cols: list[str], value_col: str, alias: str) -> DataFrame:
-    counts = (profile.filter(F.col(value_col).isNotNull())
-              .groupBy(*group_cols, value_col).agg(F.sum("n").alias("_n")))
-    return winner_from_counts(counts, group_cols, value_col, "_n", alias)
-
-
 def customer_report_rows(star: DataFrame, customers: DataFrame, grain: str = "customer_month") -> DataFrame:
     """The mart rows for every customer in ``star``.
 
@@ -84,19 +47,35 @@ def customer_report_rows(star: DataFrame, customers: DataFrame, grain: str = "cu
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    profile = order_profile(star)
-    measures = measures_from_profile(profile)
-    favourite_craftsman = _favourite(profile, ["customer_id"], "craftsman_id", "top_craftsman_id")
-    if grain == "customer_month":
-        favourite_type = _favourite(profile, ["customer_id", "report_period"], "product_type",
-                                    "top_product_type")
-        rows = measures.join(favourite_type, ["customer_id", "report_period"], "left")
-    else:
-        latest = measures.groupBy("customer_id").agg(F.max("report_period").alias("report_period"))
-        favourite_type = _favourite(profile, ["customer_id"], "product_type", "top_product_type")
-        rows = (measures.join(latest, ["customer_id", "report_period"], "left_semi")
-                        .join(favourite_type, "customer_id", "left"))
-    rows = rows.join(favourite_craftsman, "customer_id", "left")
+    monthly = grain == "customer_month"
+    counters = [c for c in MART_COLUMNS if c.startswith("count_order_")]
+    month, kind, maker = ["customer_id", "report_period"], ["customer_id", "product_type"], ["customer_id", "craftsman_id"]
+    sets = [month, [*month, "product_type"] if monthly else kind, maker]
+    # Which columns a row is grouped by shows in the grouping id: a bit for each column left out.
+    left_out = {name: sum(2 ** i for i, c in enumerate(["craftsman_id", "product_type", "report_period"]) if c not in keys)
+                for name, keys in zip(("month", "type", "craftsman"), sets)}
+    grouped = (star.groupingSets([[F.col(c) for c in keys] for keys in sets],
+                                 "customer_id", "report_period", "product_type", "craftsman_id")
+               .agg(F.grouping_id().alias("_set"), F.sum("product_price").alias("_money"), F.count(F.lit(1)).alias("count_order"),
+                    F.percentile("days_to_complete", 0.5).alias("_median"), *status_counts())
+               .repartition("customer_id"))
+
+    def favourite(name: str, column: str) -> F.Column:
+        """The value with the most orders, ties to the smallest."""
+        return F.min(F.when((F.col("_set") == left_out[name]) & F.col(column).isNotNull(),
+                            F.struct((-F.col("count_order")).alias("n"), F.col(column).alias("v"))))
+
+    measures = F.when(F.col("_set") == left_out["month"], F.struct("report_period", "_money", "count_order", "_median", *counters))
+    picked = (grouped.groupBy(*(month if monthly else ["customer_id"]))
+              .agg(F.max(measures).alias("m"), favourite("type", "product_type").alias("_type"),
+                   favourite("craftsman", "craftsman_id").alias("_maker")))
+    if monthly:
+        # The row without a month holds the customer's favourite craftsman.
+        picked = picked.withColumn("_maker", F.min("_maker").over(Window.partitionBy("customer_id"))).filter(F.col("m").isNotNull())
+    rows = picked.select("customer_id", "m.*", F.col("_type.v").alias("top_product_type"), F.col("_maker.v").alias("top_craftsman_id"))
+    rows = rows.withColumns({
+        "customer_money": F.col("_money").cast("decimal(15,2)"), "platform_money": platform_fee("_money"),
+        "avg_price_order": mean_price("_money", "count_order"), "median_time_order_completed": rounded_days("_median")})
     return rows.join(customers.select(*CUSTOMER_COLUMNS), "customer_id", "inner").select(*MART_COLUMNS)
 
 

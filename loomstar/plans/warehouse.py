@@ -8,8 +8,9 @@ Steps of one load:
    different tracked tuples, since the upsert would be ambiguous;
 3. merge the three dimensions; write each as its next version;
 4. swap the batch's business keys for the merged dimensions' surrogate keys;
-5. merge the fact on its key (three surrogate keys and the creation date);
-6. append one commit row per table naming the new versions, last.
+5. merge the fact on its key (three surrogate keys and the creation date). It is
+   stored by creation month, and only the batch's months are read and written;
+6. append the commit rows naming the new versions, last, as one file.
 
 Until step 6 readers see the previous versions, so a failed or stopped load
 changes nothing visible and can be re-run. Ids are deterministic, so a re-run
@@ -19,6 +20,7 @@ of the same batch writes the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,10 @@ from ..operators.merge import (
     key_equals,
     max_id,
     merge_counts,
+    merge_figures,
     upsert,
 )
-from ..operators.quality import require_empty
+from ..operators.quality import QualityError, complete_rows, null_column_names, null_rows, require_empty
 from ..schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -42,17 +45,22 @@ from ..schemas import (
     FACT_KEY,
     FACT_TRACKED,
     PRODUCT,
+    REQUIRED_COLUMNS,
     WAREHOUSE_SCHEMAS,
+    WIDE_SCHEMA,
     TableSpec,
 )
 from ..session import new_work_dir
-from ..sources import read_sources, read_warehouse
-from ..sources.store import TableStore, stage
+from ..sources import conform_wide, read_sources, read_warehouse, union_sources
+from ..sources.readers import read_table, table_path
+from ..sources.store import COMMIT_SCHEMA, Snapshot, TableStore, Written, stage
 from .audit import key_conflicts, loadable_rows, quarantine_rows
 
 UTC = dt.timezone.utc
 # Batch time of the nightly load the jobs below run.
 NIGHTLY_BATCH_TS = dt.datetime(2027, 1, 5, 10, 0, tzinfo=UTC)
+# Batch time of the load one night later.
+NEXT_BATCH_TS = dt.datetime(2027, 1, 6, 10, 0, tzinfo=UTC)
 # Orders created before this date are late when they first arrive.
 LATE_CUTOFF = dt.date(2026, 10, 1)
 
@@ -97,13 +105,96 @@ def open_store(spark: SparkSession, root: str, seed: str | None) -> TableStore:
 
 def current_warehouse(store: TableStore) -> dict[str, DataFrame]:
     """The current version of every warehouse table (empty when never written)."""
-    out = {}
+    out, snapshot = {}, store.current_paths()
     for name, schema in WAREHOUSE_SCHEMAS.items():
-        df = store.read(name)
+        df = store.read(name, snapshot=snapshot)
         out[name] = df if df is not None else store.spark.createDataFrame([], schema)
     return out
 
 
+class MonthFigures(NamedTuple):
+    """What a merge did to the orders created in one month."""
+
+    matched: int = 0
+    inserted: int = 0
+    changed: int = 0
+
+
+def is_split(snapshot: Snapshot) -> bool:
+    """Whether the fact is stored by creation month."""
+    return "f_order" in snapshot and None not in snapshot["f_order"]
+
+
+def split_fact(store: TableStore) -> None:
+    """Store the fact by creation month, so that later merges leave untouched months alone."""
+    version, fact = store.last_version() + 1, store.read("f_order")
+    written = store.write_parts("f_order", fact, version, report_period(), "order_id")
+    store.commit(version, {"f_order": written}, replaced=("f_order",))
+
+
+def merge_fact(store: TableStore, fact: DataFrame, members: DataFrame, version: int,
+               batch_ts: dt.datetime) -> tuple[dict[str, Written], dict[str, MonthFigures]]:
+    """Merge batch orders into the fact, reading and writing only their creation months.
+
+    A fact that isn't stored by month yet is written whole, split by month. Returns
+    the months' new folders (not yet visible) and figures.
+    """
+    snapshot = store.current_paths()
+    if is_split(snapshot):
+        months = [r[0] for r in members.select(report_period()).distinct().collect()]
+        fact = store.read("f_order", months, snapshot)
+        last = max((w.last_id for w in snapshot["f_order"].values()), default=0)
+    else:
+        last = max_id(fact, "order_id")
+    figures = {r["month"]: MonthFigures(r["matched"], r["inserted"], r["changed"])
+               for r in merge_figures(fact, members, FACT, report_period(), "month").collect()}
+    merged = upsert(fact, members, FACT, batch_ts, base_id=last)
+    return store.write_parts("f_order", merged, version, report_period(), "order_id"), figures
+
+
+class Load(NamedTuple):
+    """Figures of a committed load: per table (rows before, matched, inserted, rows after), and per month of the fact."""
+
+    tables: dict[str, tuple[int, int, int, int]]
+    months: dict[str, MonthFigures]
+
+
+def load_rows(store: TableStore, conformed: DataFrame, batch_ts: dt.datetime, with_fact: bool = True) -> Load | None:
+    """Load distinct conformed rows into the store's warehouse; None, and nothing written, if keys conflict.
+
+    Rows without a required value go to the quarantine. The rows are staged once,
+    and both kinds are read from there.
+    """
+    spark, version, before = store.spark, store.last_version() + 1, current_warehouse(store)
+    staged = stage(conformed, "conformed")
+    rows = complete_rows(staged, REQUIRED_COLUMNS)
+    if key_conflicts(rows).limit(1).count():
+        return None
+    figures, written, merged, months = {}, {}, {}, {}
+    for spec in DIMENSIONS:
+        target, members = before[spec.table], batch_members(rows, spec)
+        matched, inserted = merge_counts(target, members, spec)
+        written[spec.table] = store.write(spec.table, upsert(target, members, spec, batch_ts), version, spec.id_column)
+        merged[spec.table] = spark.read.schema(WAREHOUSE_SCHEMAS[spec.table]).parquet(written[spec.table].path)
+        after = written[spec.table].rows
+        figures[spec.table] = (after - inserted, matched, inserted, after)
+    replaced = ()
+    if with_fact:
+        members = fact_members(stage(resolve_fact_keys(rows, merged), "resolved"))
+        snapshot = store.current_paths()
+        written["f_order"], months = merge_fact(store, before["f_order"], members, version, batch_ts)
+        matched, inserted = sum(m.matched for m in months.values()), sum(m.inserted for m in months.values())
+        replaced = () if is_split(snapshot) else ("f_order",)
+        kept = snapshot["f_order"] if is_split(snapshot) else {}
+        after = sum(w.rows for w in {**kept, **written["f_order"]}.values())
+        figures["f_order"] = (after - inserted, matched, inserted, after)
+    set_aside = null_rows(staged, REQUIRED_COLUMNS).withColumn("null_columns", null_column_names(REQUIRED_COLUMNS))
+    written[QUARANTINE] = store.write(QUARANTINE, set_aside, version)
+    figures[QUARANTINE] = (0, 0, written[QUARANTINE].rows, written[QUARANTINE].rows)
+    store.commit(version, written, batch_ts, replaced)
+    return Load(figures, months)
+
+
 def load_batch(spark: SparkSession, sources: dict[str, DataFrame], store: TableStore,
                batch_ts: dt.datetime, tables: tuple[str, ...] = ("d_craftsman", "d_product",
                                                                   "d_customer", "f_order"),
@@ -119,42 +210,26 @@ def load_batch(spark: SparkSession, sources: dict[str, DataFrame], store: TableS
     ``QualityError``; ``'skip'`` returns the unchanged figures (nothing
     matched or inserted) and leaves every table as it was.
     """
-    version = store.last_version() + 1
-    before = current_warehouse(store)
-    rows = loadable_rows(sources)
-    conflicts = key_conflicts(rows)
-    if on_conflict == "skip":
-        if conflicts.limit(1).count():
-            sizes = {name: before[name].count() for name in tables}
-            figures = [(name, n, 0, 0, n) for name, n in sizes.items()] + [(QUARANTINE, 0, 0, 0, 0)]
-            return spark.createDataFrame(figures, LOAD_STATS_SCHEMA)
+    load = load_rows(store, union_sources(sources), batch_ts, "f_order" in tables)
+    if load is None:
+        if on_conflict != "skip":
+            raise QualityError("batch gives a key conflicting values")
+        sizes = {name: df.count() for name, df in current_warehouse(store).items() if name in tables}
+        figures = {**{name: (n, 0, 0, n) for name, n in sizes.items()}, QUARANTINE: (0, 0, 0, 0)}
     else:
-        require_empty(conflicts, "batch gives a key conflicting values")
-    quarantined = quarantine_rows(sources)
+        figures = {name: f for name, f in load.tables.items() if name in {*tables, QUARANTINE}}
+    return spark.createDataFrame([(name, *f) for name, f in figures.items()], LOAD_STATS_SCHEMA)
 
-    stats, paths, merged = [], {}, {}
-    for spec in DIMENSIONS:
-        target = before[spec.table]
-        members = batch_members(rows, spec)
-        n_before = target.count()
-        matched, inserted = merge_counts(target, members, spec)
-        paths[spec.table] = store.write(spec.table, upsert(target, members, spec, batch_ts), version)
-        merged[spec.table] = spark.read.schema(WAREHOUSE_SCHEMAS[spec.table]).parquet(paths[spec.table])
-        stats.append((spec.table, n_before, matched, inserted, n_before + inserted))
-    if "f_order" in tables:
-        resolved = stage(resolve_fact_keys(rows, merged), "resolved")
-        members = fact_members(resolved)
-        fact = before["f_order"]
-        n_before = fact.count()
-        matched, inserted = merge_counts(fact, members, FACT)
-        paths["f_order"] = store.write("f_order", upsert(fact, members, FACT, batch_ts), version)
-        stats.append(("f_order", n_before, matched, inserted, n_before + inserted))
-    paths[QUARANTINE] = store.write(QUARANTINE, quarantined, version)
-    n_quarantined = spark.read.parquet(paths[QUARANTINE]).count()
-    stats.append((QUARANTINE, 0, 0, n_quarantined, n_quarantined))
-    store.commit(version, paths, batch_ts)
-    wanted = set(tables) | {QUARANTINE}
-    return spark.createDataFrame([r for r in stats if r[0] in wanted], LOAD_STATS_SCHEMA)
+
+def load_history(store: TableStore) -> DataFrame:
+    """One row per committed load, from the log: batch time, rows of each table afterwards, and quarantined rows."""
+    counts = [F.max(F.when(F.col("table_name") == table, F.col("table_rows"))).alias(name) for table, name in [
+        ("d_craftsman", "craftsman_rows"), ("d_product", "product_rows"), ("d_customer", "customer_rows"),
+        ("f_order", "order_rows"), (QUARANTINE, "quarantined_rows")]]
+    log = store.commits()
+    log = log if log is not None else store.spark.createDataFrame([], COMMIT_SCHEMA)
+    return (log.filter(F.col("batch_ts").isNotNull()).groupBy("version", F.col("batch_ts").alias("batch_dttm"))
+            .agg(*counts).drop("version"))
 
 
 def new_member_ids(rows: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
@@ -252,6 +327,38 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batch(spark, read_sources(spark, data_dir), store, NIGHTLY_BATCH_TS, on_conflict="skip")
 
 
+def next_night_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct conformed rows that shop 1 sends the following night."""
+    return conform_wide(read_table(spark, table_path(data_dir, "src1_next"), WIDE_SCHEMA)).distinct()
+
+
+def fact_partitioned_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a night's orders into the fact stored by creation month; what happened to each month.
+
+    ``rewritten`` says whether the month's folder is another one than before. Fails on conflicting orders.
+    """
+    store = _nightly_store(spark, data_dir)
+    split_fact(store)
+    before = store.current_paths()["f_order"]
+    load = load_rows(store, next_night_rows(spark, data_dir), NEXT_BATCH_TS)
+    if load is None:
+        raise QualityError("batch gives a key conflicting values")
+    rows = []
+    for month, written in store.current_paths()["f_order"].items():
+        old, done = before.get(month, Written(None, 0)), load.months.get(month, MonthFigures())
+        rows.append((month, old.rows, done.matched, done.inserted, written.rows, done.changed, written.path != old.path))
+    return spark.createDataFrame(rows, "report_period string, rows_before bigint, matched bigint, inserted bigint, "
+                                       "rows_after bigint, changed bigint, rewritten boolean")
+
+
+def load_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two nights' batches and return the log of loads; a refused batch has no row."""
+    store = _nightly_store(spark, data_dir)
+    load_rows(store, union_sources(read_sources(spark, data_dir)), NIGHTLY_BATCH_TS)
+    load_rows(store, next_night_rows(spark, data_dir), NEXT_BATCH_TS)
+    return load_history(store)
+
+
 def initial_load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from scratch out of the full exports."""
     store = _nightly_store(spark, None)
@@ -267,7 +374,7 @@ def merge_one_dimension(sources: dict[str, DataFrame], store: TableStore, spec:
     """
     version = store.last_version() + 1
     merged = merge_dimension(current_warehouse(store)[spec.table], loadable_rows(sources), spec, batch_ts)
-    store.commit(version, {spec.table: store.write(spec.table, merged, version)}, batch_ts)
+    store.commit(version, {spec.table: store.write(spec.table, merged, version, spec.id_column)}, batch_ts)
     return store.read(spec.table)
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,20 +48,39 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("table_name", T.StringType(), False),
-    T.StructField("path", T.StringType(), False),
+    T.StructField("part", T.StringType(), True),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("last_id", T.LongType(), True),
+    T.StructField("table_rows", T.LongType(), True),
     T.StructField("batch_ts", T.TimestampType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
 
+class Written(NamedTuple):
+    """A written folder, with its rows and greatest id as counted after writing."""
+
+    path: str | None
+    rows: int
+    last_id: int | None = None
+
+
+# The current folders of each table by part; a table that isn't split has the single part None.
+Snapshot = dict[str, dict[str | None, Written]]
+
+
 class TableStore:
     """Versioned tables under one root folder.
 
     ``<root>/<table>/v<version>-<run>/`` holds each written version and
-    ``<root>/_commits/`` is the log: one row per table and committed version.
-    A table's current version is the one in its latest log row; tables never
-    committed fall back to ``seed`` (a folder of ``<table>.parquet`` files,
-    such as the warehouse before the first load). Assumes one writer at a time.
+    ``<root>/_commits/`` is the log. A commit appends the rows of all its tables
+    as one file, so they change together or not at all. Tables never committed
+    fall back to ``seed`` (a folder of ``<table>.parquet`` files, such as the
+    warehouse before the first load). Assumes one writer at a time.
+
+    A large table can be split into parts, such as months. A commit then names
+    only the parts that it wrote anew; the files of all others stay as they are.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None,
@@ -77,14 +97,19 @@ class TableStore:
     def commits(self) -> DataFrame | None:
         return try_read(self.spark, self.log_path, COMMIT_SCHEMA)
 
-    def current_paths(self) -> dict[str, str]:
-        """Table name to the folder of its latest committed version."""
+    def current_paths(self) -> Snapshot:
+        """What each committed table consists of: per part the latest folder since the table was last replaced."""
         log = self.commits()
         if log is None:
             return {}
-        latest = (log.groupBy("table_name")
-                  .agg(F.max_by("path", "version").alias("path")).collect())
-        return {r["table_name"]: r["path"] for r in latest}
+        replaced = log.filter(F.col("part").isNull()).groupBy("table_name").agg(F.max("version").alias("base"))
+        latest = (log.join(replaced, "table_name", "left").filter(F.col("version") >= F.coalesce("base", F.lit(0)))
+                  .groupBy("table_name", "part").agg(F.max_by(F.struct("path", "rows", "last_id"), "version").alias("w")).collect())
+        out: Snapshot = {r["table_name"]: {} for r in latest}
+        for r in latest:
+            if r["w"]["path"] is not None:
+                out[r["table_name"]][r["part"]] = Written(*r["w"])
+        return out
 
     def last_version(self) -> int:
         log = self.commits()
@@ -93,29 +118,61 @@ class TableStore:
         value = log.agg(F.max("version")).first()[0]
         return int(value or 0)
 
-    def read(self, table: str) -> DataFrame | None:
-        """The current version of a table, else its seed, else None."""
-        schema = self.schemas.get(table)
-        path = self.current_paths().get(table)
-        if path is None and self.seed is not None:
-            path = f"{self.seed}/{table}.parquet"
-        if path is None:
-            return None
-        return try_read(self.spark, path, schema)
+    def read(self, table: str, parts: list[str] | None = None, snapshot: Snapshot | None = None) -> DataFrame | None:
+        """The current version of a table, else its seed, else None.
 
-    def write(self, table: str, df: DataFrame, version: int,
-              partition_by: list[str] | None = None) -> str:
+        ``parts`` limits what is read of a table that is split.
+        """
+        schema = self.schemas.get(table)
+        snapshot = self.current_paths() if snapshot is None else snapshot
+        if table not in snapshot:
+            return try_read(self.spark, f"{self.seed}/{table}.parquet", schema) if self.seed is not None else None
+        paths = [w.path for part, w in snapshot[table].items() if part is None or parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
+    def write(self, table: str, df: DataFrame, version: int, id_column: str | None = None) -> Written:
         """Write a table's next version to a fresh folder (not yet visible)."""
         path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def commit(self, version: int, paths: dict[str, str], batch_ts: dt.datetime | None = None) -> None:
-        """Make written versions current by appending their log rows in one file."""
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(version, name, path, batch_ts, now) for name, path in sorted(paths.items())]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
+        df.write.mode("errorifexists").parquet(path)
+        return Written(path, *self._counts(self.spark.read.schema(df.schema).parquet(path), id_column).first())
+
+    @staticmethod
+    def _counts(written: DataFrame, id_column: str | None, *group: str) -> DataFrame:
+        """Rows and greatest id of what was written; reads at most the id column."""
+        last = F.max(id_column) if id_column else F.lit(None).cast("long")
+        return written.groupBy(*group).agg(F.count(F.lit(1)), last)
+
+    def write_parts(self, table: str, df: DataFrame, version: int, part: Column,
+                    id_column: str) -> dict[str, Written]:
+        """Write some parts of a table anew, each to a fresh folder (not yet visible).
+
+        ``part`` gives a row's part as text. A part too large for one task is written by several.
+        """
+        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("part", part).hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(path)
+        schema = T.StructType([*df.schema.fields, T.StructField("part", T.StringType())])
+        counts = self._counts(self.spark.read.schema(schema).parquet(path), id_column, "part").collect()
+        return {r[0]: Written(f"{path}/part={r[0]}", r[1], r[2]) for r in counts}
+
+    def commit(self, version: int, tables: dict[str, Written | dict[str, Written]], batch_ts: dt.datetime | None = None,
+               replaced: tuple[str, ...] = ()) -> None:
+        """Make written folders current by appending their log rows in one file.
+
+        A ``Written`` replaces a whole table, a dictionary only the parts that it names, or
+        the whole table too if ``replaced`` lists it. An empty dictionary with that empties the table.
+        """
+        now, before, rows = dt.datetime.now(dt.timezone.utc), self.current_paths(), []
+        for name, written in sorted(tables.items()):
+            if isinstance(written, Written):
+                rows.append((version, name, None, *written, written.rows, batch_ts, now))
+                continue
+            kept = {} if name in replaced else before.get(name, {})
+            total = sum(w.rows for w in {**kept, **written}.values())
+            if name in replaced or not written:
+                # A marker without a folder: it replaces the table, or only records the commit.
+                rows.append((version, name, None if name in replaced else "", None, 0, None, total, batch_ts, now))
+            rows += [(version, name, part, *w, total, batch_ts, now) for part, w in sorted(written.items())]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)

@@ -65,13 +65,14 @@ def test_audits_keep_a_shop_without_rows(spark, odd):
     assert counts.count() == 4 * 18 and counts.filter("source = 'acquired'").agg(F.sum("total_rows")).first()[0] == 0
 
 
-def test_mean_price_is_rounded_once(spark):
+def test_mean_price_is_rounded_once(spark, sf0001):
     # 400,000 orders whose exact mean lies just below 1.005.
-    profile = spark.createDataFrame([(1, "2026-01", 3, Decimal("401999.00"), 400_000)],
-                                    "customer_id long, report_period string, days_to_complete int, money decimal(25,2), n long")
-    counters = [c for c in report.MART_COLUMNS if c.startswith("count_order_")]
-    row = report.measures_from_profile(profile.withColumns({c: F.lit(0) for c in counters})).first()
-    assert row.avg_price_order == Decimal("1.00")
+    customers = read_warehouse(spark, sf0001)["d_customer"].orderBy("customer_id").limit(1)
+    star = customers.select("customer_id").crossJoin(spark.range(400_000)).selectExpr(
+        "customer_id", "'2026-01' as report_period", "'toys' as product_type", "1L as craftsman_id", "3 as days_to_complete",
+        "'done' as order_status", "cast(if(id < 1999, 2, 1) as decimal(15,2)) as product_price")
+    row = report.customer_report_rows(star, customers).first()
+    assert (row.customer_money, row.avg_price_order, row.count_order_done) == (Decimal("401999.00"), Decimal("1.00"), 400_000)
 
 
 def test_replayed_batch_keeps_the_streaming_mart_whole(spark, odd):
