@@ -53,9 +53,10 @@ class Aligned(NamedTuple):
 
 def align_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where both lists of token ends agree, as numbers of tokens before that end in each list."""
-    a_at = {end: i for i, end in enumerate(a_ends.tolist(), 1)}
-    b_at = {end: i for i, end in enumerate(b_ends.tolist(), 1)}
-    common = sorted(a_at.keys() & b_at.keys())
+    a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    # Dictionaries keep their order, so the common ends come out sorted.
+    common = list(filter(b_at.__contains__, a_at))
     return (np.fromiter(map(a_at.__getitem__, common), np.int64, len(common)),
             np.fromiter(map(b_at.__getitem__, common), np.int64, len(common)))
 
@@ -66,16 +67,23 @@ def links(part: Aligned) -> tuple[np.ndarray, np.ndarray]:
     Each stretch between two neighbouring ends lies in one token of each list. No stretch
     crosses the end of a group, so this expands every group's slices, all at once.
     """
-    ends = np.unique(np.concatenate([part.a_ends, part.b_ends]))
+    # A stable sort merges two sorted runs.
+    ends = np.sort(np.concatenate([part.a_ends, part.b_ends]), kind="stable")
+    ends = ends[np.append(ends[1:] != ends[:-1], True)]
     return np.searchsorted(part.a_ends, ends), np.searchsorted(part.b_ends, ends)
 
 
-def group_text(part: Aligned) -> str:
-    """The groups as ``a1,a2|b1;a3|b2,b3``."""
-    a, b = list(map(str, part.a.tolist())), list(map(str, part.b.tolist()))
-    a_cuts, b_cuts = part.a_cuts.tolist(), part.b_cuts.tolist()
-    return ";".join([f"{a[i]}|{b[k]}" if j - i == 1 == m - k else f"{','.join(a[i:j])}|{','.join(b[k:m])}"
-                     for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)])
+class Spellings:
+    """Ids as text, followed by a comma, or by another sign at the end of a group."""
+
+    def __init__(self, size: int, closing: str):
+        self.size = size
+        self.texts = np.array([f"{i}{sign}" for sign in (",", closing) for i in range(size)], object)
+
+    def of(self, ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        places = ids.copy()
+        places[cuts - 1] += self.size
+        return self.texts[places]
 
 
 class Vocabularies:
@@ -87,19 +95,32 @@ class Vocabularies:
         self.a_bytes = self.byte_level.token_bytes()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(BLANK, " ").encode()
                         for i, p in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))]
+        self.a_texts, self.b_texts = Spellings(len(self.a_bytes), "|"), Spellings(len(self.b_bytes), ";")
         self.a_lengths, self.b_lengths = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
         self.splits = not any(BLANK in p.lstrip(BLANK) for p in map(self.pieces.id_to_piece, range(len(self.b_bytes))))
 
+    def group_text(self, part: Aligned) -> str:
+        """The groups as ``a1,a2|b1;a3|b2,b3``."""
+        # Each id stands behind all ids of earlier groups, and the second list's also behind those of its own group.
+        a_sizes, b_sizes = np.diff(part.a_cuts, prepend=0), np.diff(part.b_cuts, prepend=0)
+        out = np.empty(len(part.a) + len(part.b), object)
+        out[np.arange(len(part.a)) + np.repeat(part.b_cuts - b_sizes, a_sizes)] = self.a_texts.of(part.a, part.a_cuts)
+        out[np.arange(len(part.b)) + np.repeat(part.a_cuts, b_sizes)] = self.b_texts.of(part.b, part.b_cuts)
+        return "".join(out.tolist())[:-1]
+
     def align(self, text: str | None) -> list[Aligned]:
         """A text's aligned parts, none if a vocabulary can't spell it."""
         found = []
         # Pieces add the blank that stands before each part themselves.
         for part in (parts(" " + text) if self.splits else [" " + text]) if text else []:
             a, b, data = self.byte_level.encode(part), self.pieces.encode(part[1:]), part.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
+            if b"".join(map(self.b_bytes.__getitem__, b)) != data:
                 return []
             a, b = np.array(a, np.int64), np.array(b, np.int64)
             a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+            # Byte-level tokens are stretches of the text itself, so they spell it if nothing is missing.
+            if a_ends[-1] != len(data):
+                return []
             found.append(Aligned(a, b, a_ends, b_ends, *align_ends(a_ends, b_ends)))
         return found
 
@@ -140,7 +161,7 @@ def link_statistics(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataF
                 for i, p in enumerate(both.align(text.as_py())):
                     a, b = links(p)
                     sizes += len(p.a), len(p.b), len(p.a_cuts), len(a)
-                    digest.update((";" * (i > 0) + group_text(p)).encode())
+                    digest.update((";" * (i > 0) + both.group_text(p)).encode())
                     pairs.update((p.a[a] * PAIR + p.b[b]).tolist())
                 yield (doc.as_py(), *sizes.tolist(), digest.hexdigest() if sizes[0] else ""), pairs, 0, 1
 

@@ -138,10 +138,10 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch):
 def test_long_texts_align_in_parts(monkeypatch):
     both = alignment.Vocabularies(*alignment.read_vocabularies(os.environ["TOKENIZER_DIR"]))
     text = words(random.Random(7), 4000) + "  \n " + "word. And, so  on\tand on " * 2000
-    whole = ";".join(map(alignment.group_text, both.align(text)))
+    whole = ";".join(map(both.group_text, both.align(text)))
     for size in (5, 1000, 10 ** 9):
         monkeypatch.setattr(encoding, "PART", size)
-        assert ";".join(map(alignment.group_text, both.align(text))) == whole
+        assert ";".join(map(both.group_text, both.align(text))) == whole
     assert sum(len(p.a) for p in both.align(" " * 1_200_000)) > 0
 
 
