@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import stage
+
 
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str,
                  count_alias: str = "n", keep_null: bool = False) -> DataFrame:
@@ -39,12 +41,6 @@ def most_frequent(df: DataFrame, group_cols: list[str], value_col: str, alias: s
     return winner_from_counts(counts, group_cols, value_col, "_n", alias, with_count)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each key under an explicit order (ordered DISTINCT ON)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int,
                     rank_alias: str = "ranking") -> DataFrame:
     """The first ``n`` rows of each group under an order, numbered from 1.
@@ -70,3 +66,19 @@ def latest_by(df: DataFrame, keys: list[str], order_cols: list[str], value_cols:
     best = F.max_by(F.struct(*[F.col(c) for c in value_cols]),
                     F.struct(*[F.col(c) for c in order_cols]))
     return df.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def rows_up_to(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """Per distinct value of a column, how many rows have that value or a smaller one.
+
+    Values are counted, dealt to tasks by range, and summed up within each range; what
+    earlier ranges hold is added from a table with one row per range. So no task sees
+    the whole table. The ranges are stored, as Spark may draw them differently each time.
+    """
+    ranges = stage(df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(column)
+                   .withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.sum("_n").alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    within = F.sum("_n").over(Window.partitionBy("_range").orderBy(column))
+    return ranges.withColumn("_within", within).join(offsets, "_range").select(column, (F.col("_before") + F.col("_within")).alias(alias))

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import other_status_count, platform_fee, rounded_days, status_counts, status_is
-from ..operators.selection import most_frequent, top_n, top_n_per_group, value_counts, winner_from_counts
+from ..operators.selection import most_frequent, rows_up_to, top_n, top_n_per_group, value_counts, winner_from_counts
 from ..sources import read_warehouse, read_warehouse_table
+from ..sources.store import stage
 from .report import monthly_measures
 from .star import order_detail, star_rows
 
@@ -211,6 +212,21 @@ def customer_lifetime_summary(detail: DataFrame) -> DataFrame:
             .withColumn("done_share", (F.col("done_orders") / F.col("orders")).cast("double")))
 
 
+def customer_segments(detail: DataFrame) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they bought.
+
+    A score is the share of customers whose value is at most the customer's own, in fifths, rounded up.
+    """
+    customers = stage(detail.groupBy("customer_id").agg(
+        F.max("order_created_date").alias("last_order_date"), F.count(F.lit(1)).alias("orders"),
+        F.sum("product_price").cast(MONEY).alias("total_money")), "customers")
+    total, out = customers.count(), customers
+    for column, score in (("last_order_date", "recency_score"), ("orders", "frequency_score"), ("total_money", "money_score")):
+        out = (out.join(rows_up_to(customers, column, "_rank"), column)
+               .withColumn(score, F.ceil(5 * F.col("_rank") / F.lit(total)).cast("int")).drop("_rank"))
+    return out.select(*customers.columns, "recency_score", "frequency_score", "money_score")
+
+
 def craftsman_report(detail: DataFrame) -> DataFrame:
     """The report per craftsman and month, with leading category and customer."""
     keys = ["craftsman_id", "report_period"]
@@ -372,6 +388,11 @@ def customer_lifetime_summary_job(spark: SparkSession, data_dir: str) -> DataFra
     return customer_lifetime_summary(detail_of(spark, data_dir))
 
 
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and spend, so that marketing can address groups."""
+    return customer_segments(detail_of(spark, data_dir))
+
+
 def craftsman_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report per craftsman and month."""
     return craftsman_report(detail_of(spark, data_dir))
