@@ -166,7 +166,7 @@ def load_rows(store: TableStore, conformed: DataFrame, batch_ts: dt.datetime, wi
     and both kinds are read from there.
     """
     spark, version, before = store.spark, store.last_version() + 1, current_warehouse(store)
-    staged = stage(conformed, "conformed")
+    staged = stage(conformed, "conformed", store.folders)
     rows = complete_rows(staged, REQUIRED_COLUMNS)
     if key_conflicts(rows).limit(1).count():
         return None
@@ -180,7 +180,7 @@ def load_rows(store: TableStore, conformed: DataFrame, batch_ts: dt.datetime, wi
         figures[spec.table] = (after - inserted, matched, inserted, after)
     replaced = ()
     if with_fact:
-        members = fact_members(stage(resolve_fact_keys(rows, merged), "resolved"))
+        members = fact_members(stage(resolve_fact_keys(rows, merged), "resolved", store.folders))
         snapshot = store.current_paths()
         written["f_order"], months = merge_fact(store, before["f_order"], members, version, batch_ts)
         matched, inserted = sum(m.matched for m in months.values()), sum(m.inserted for m in months.values())

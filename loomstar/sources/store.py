@@ -18,22 +18,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_work_dir
+from ..session import new_work_dir, shared_dir
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+# What a folder of staged rows is for, where others name their table.
+STAGED = ""
+
+
+class Folders:
+    """The folders that one writer has made, which are the only ones it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: dict[str, str] = {}
+
+    def new(self, parent: str, name: str, purpose: str) -> str:
+        """A fresh folder's path, for the caller to write to."""
+        path = f"{parent}/{name}-{uuid.uuid4().hex[:8]}"
+        self.made[path] = purpose
+        return path
+
+    def remove(self, path: str, keep: frozenset[str] = frozenset()) -> None:
+        """Remove a folder, or only its subfolders other than those named in ``keep``. One that is gone already is no error."""
+        if path not in self.made:
+            raise ValueError(f"not made by this writer: {path}")
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        if not keep:
+            files.delete(folder, True)
+            del self.made[path]
+            return
+        for child in files.listStatus(folder):
+            if child.isDirectory() and child.getPath().getName() not in keep:
+                files.delete(child.getPath(), True)
+
+
+def stage(df: DataFrame, purpose: str, folders: Folders | None = None) -> DataFrame:
     """Write a DataFrame that several later steps read to the shared folder and
-    read it back: it is computed once, and later plans start from a plain scan."""
+    read it back: it is computed once, and later plans start from a plain scan.
+
+    With ``folders``, their owner can remove it later."""
     spark = df.sparkSession
-    path = new_work_dir(spark, f"stage-{purpose}")
+    name = f"stage-{purpose}"
+    path = new_work_dir(spark, name) if folders is None else folders.new(shared_dir(spark), name, STAGED)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """A Parquet folder, or None when it does not exist yet."""
+def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None, nested: bool = False) -> DataFrame | None:
+    """A Parquet folder, or None when it does not exist yet; ``nested`` reads all files below it, whatever their folders."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
+        reader = spark.read.option("recursiveFileLookup", str(nested).lower())
+        reader = reader.schema(schema) if schema is not None else reader
         df = reader.parquet(path)
         if schema is None:
             df.schema  # resolve now so a missing path fails here
@@ -89,6 +126,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
         self.schemas = schemas or {}
+        self.folders = Folders(spark)
 
     @property
     def log_path(self) -> str:
@@ -135,7 +173,7 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, version: int, id_column: str | None = None) -> Written:
         """Write a table's next version to a fresh folder (not yet visible)."""
-        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
+        path = self.folders.new(f"{self.root}/{table}", f"v{version}", table)
         df.write.mode("errorifexists").parquet(path)
         return Written(path, *self._counts(self.spark.read.schema(df.schema).parquet(path), id_column).first())
 
@@ -151,7 +189,7 @@ class TableStore:
 
         ``part`` gives a row's part as text. A part too large for one task is written by several.
         """
-        path = f"{self.root}/{table}/v{version}-{uuid.uuid4().hex[:8]}"
+        path = self.folders.new(f"{self.root}/{table}", f"v{version}", table)
         df.withColumn("part", part).hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(path)
         schema = T.StructType([*df.schema.fields, T.StructField("part", T.StringType())])
         counts = self._counts(self.spark.read.schema(schema).parquet(path), id_column, "part").collect()
@@ -176,3 +214,23 @@ class TableStore:
                 rows.append((version, name, None if name in replaced else "", None, 0, None, total, batch_ts, now))
             rows += [(version, name, part, *w, total, batch_ts, now) for part, w in sorted(written.items())]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def stored(self, table: str) -> DataFrame | None:
+        """The rows of all versions of a table that are still stored; None if it was never written."""
+        return try_read(self.spark, f"{self.root}/{table}", self.schemas.get(table), nested=True)
+
+    def remove_superseded(self, keep: tuple[str, ...] = ()) -> None:
+        """Remove what this store wrote and no reader needs: replaced versions, staged rows and remains of failed writes.
+
+        What the log names as current stays, and so do the log, all versions of the tables in
+        ``keep``, and folders that other store objects wrote. A removal that was stopped can run
+        again. No load may run at the same time, and frames read from older versions stop working.
+        """
+        current = {w.path for parts in self.current_paths().values() for w in parts.values()}
+        parts: dict[str, set[str]] = {}
+        for path in current:
+            folder, name = path.rsplit("/", 1)
+            parts.setdefault(folder, set()).add(name)
+        for path, table in list(self.folders.made.items()):
+            if path not in current and table not in keep:
+                self.folders.remove(path, frozenset(parts.get(path, ())))
