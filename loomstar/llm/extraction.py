@@ -31,16 +31,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Pages that the scores are learned from, at most.
+# Pages that the scores are learned from, about.
 LABELLED_PAGES = 2000
 
+# A wrapper with more than this share of the words outside other furniture holds the content, whatever it is called.
+WHOLE_PAGE = 0.9
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-NAME_PART = re.compile(r"[a-z]+")
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -55,6 +58,12 @@ FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs
                       "contentinfo cookie cookies disqus footer form header login masthead menu modal nav navbar navigation "
                       "newsletter notice notices pagination popup promo promotion related replies search share sharing "
                       "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Parts of names that say where or how furniture stands, not what else an element holds.
+LAYOUT_NAMES = set("area bar block bottom box buttons container group inner item items left links list main mobile outer page "
+                   "panel primary right secondary section site slot top wrap wrapper".split())
+# A whole page can stand in elements with these tags, if all furniture in their names is of these kinds.
+WRAPPERS = set("div form section".split())
+WRAPPER_NAMES = set("banner footer form header login masthead modal popup sidebar toolbar widget".split())
 
 
 class Piece(NamedTuple):
@@ -67,14 +76,27 @@ class Piece(NamedTuple):
 
 
 def element_key(tag: str, attributes: str) -> str:
-    """The element's name with its classes, id and role."""
-    names = {n for m in NAMES.finditer(attributes) for n in NAME_PART.findall("".join(filter(None, m.groups())).lower())}
-    return ".".join([tag, *sorted(names)])
+    """The element's name with its classes, id and role; the parts of each are joined by hyphens."""
+    names = {"-".join(NAME_PART.findall(name)).lower() for m in NAMES.finditer(attributes)
+             for name in "".join(filter(None, m.groups())).split()}
+    return ".".join([tag, *sorted(names - {""})])
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a name is all about furniture: ``site-footer`` is, ``with-sidebar`` and ``notice-period`` are not."""
+    parts = set(name.split("-"))
+    return not parts.isdisjoint(FURNITURE_NAMES) and parts <= FURNITURE_NAMES | LAYOUT_NAMES
 
 
 def is_furniture(key: str) -> bool:
     tag, *names = key.split(".")
-    return tag in FURNITURE_TAGS or tag not in ("article", "body", "main") and not FURNITURE_NAMES.isdisjoint(names)
+    return tag in FURNITURE_TAGS or tag not in ("article", "body", "main") and any(map(names_furniture, names))
+
+
+def may_wrap(key: str) -> bool:
+    """Whether an element that looks like furniture can hold a whole page; adverts and comments can't."""
+    tag, *names = key.split(".")
+    return tag in WRAPPERS and all(set(n.split("-")) <= WRAPPER_NAMES | LAYOUT_NAMES for n in names if names_furniture(n))
 
 
 def in_article(around: tuple[str, ...]) -> bool:
@@ -82,7 +104,50 @@ def in_article(around: tuple[str, ...]) -> bool:
     return any(k.split(".")[0] in LABELS for k in around) and not any(map(is_furniture, around))
 
 
-def read_page(page: str) -> Iterator[Piece]:
+def read_page(page: str) -> list[Piece]:
+    """The page's tags and texts; elements that hold its content, and the headers of articles, don't count as furniture."""
+    pieces = list(split_page(page))
+    renamed = {start: "div" for start in page_wrappers(pieces)}
+    for p in pieces:
+        if p.tag == "header" and p.around and p.around[-1].split(".")[0] == "header" and any(
+                k.split(".")[0] in LABELS for k in p.around):
+            names = [n for n in p.around[-1].split(".")[1:] if n != "header"]
+            if not any(map(names_furniture, names)):
+                renamed[p.starts[-1]] = "section"
+    if not renamed:
+        return pieces
+    return [p._replace(around=tuple(renamed.get(start, key) for start, key in zip(p.starts, p.around))) for p in pieces]
+
+
+def page_wrappers(pieces: list[Piece]) -> set[int]:
+    """Where elements start that look like furniture but hold the page's content.
+
+    On pages with a marked article, they are those around the article that holds most words. On
+    others, it is the one with most words if there are next to none outside furniture.
+    """
+    words: Counter = Counter()
+    labelled: Counter = Counter()
+    above: dict[int, tuple[int, ...]] = {}
+    outside = 0
+    for p in pieces:
+        n = len(p.text.split()) if p.text else 0
+        furniture = [i for i, key in enumerate(p.around) if is_furniture(key)]
+        if not n or not all(may_wrap(p.around[i]) for i in furniture):
+            continue
+        label = next((i for i, key in enumerate(p.around) if key.split(".")[0] in LABELS), None)
+        if label is not None:
+            labelled[p.starts[label]] += n
+            above[p.starts[label]] = tuple(p.starts[i] for i in furniture if i < label)
+        if furniture:
+            words[p.starts[furniture[0]]] += n
+        else:
+            outside += n
+    if labelled:
+        return set(above[max(labelled, key=lambda start: (labelled[start], -start))])
+    return {start for start, n in words.most_common(1) if n > WHOLE_PAGE * (n + outside)}
+
+
+def split_page(page: str) -> Iterator[Piece]:
     around: tuple[str, ...] = ()
     starts: tuple[int, ...] = ()
     at = 0
@@ -134,7 +199,7 @@ def count_labelled(page: str) -> tuple[Counter, Counter]:
     says nothing about the elements that hold both.
     """
     words, tags = Counter(), Counter()
-    pieces = list(read_page(page))
+    pieces = read_page(page)
     labelled = [p for p in pieces if p.around and p.around[-1].split(".")[0] in LABELS]
     if len({p.around for p in labelled}) != 1:
         return words, tags
@@ -150,8 +215,13 @@ def count_labelled(page: str) -> tuple[Counter, Counter]:
 
 
 def learn_scores(pages: DataFrame, column: str = "html", rows: int = LABELLED_PAGES) -> Scores:
-    """Learn from at most ``rows`` pages that mark their own article."""
-    chosen = pages.select(F.col(column).alias("html")).filter(F.lower("html").rlike("<(article|main)[ >]"))
+    """Learn from those of about ``rows`` pages that mark their own article.
+
+    The pages are chosen by a hash of their HTML, so the same table always gives the same scores.
+    """
+    one_in = max(1, pages.count() // rows)
+    chosen = (pages.select(F.col(column).alias("html")).filter(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0)
+              .filter(F.lower("html").rlike("<(article|main)[ >]")))
 
     @F.pandas_udf("array<struct<kind:string,name:string,inside:boolean,n:long>>")
     def count(column: pd.Series) -> pd.Series:
@@ -159,7 +229,7 @@ def learn_scores(pages: DataFrame, column: str = "html", rows: int = LABELLED_PA
                            for kind, found in zip(("word", "tag"), count_labelled(page))
                            for (name, inside), n in found.items()] for page in column])
 
-    counted = (chosen.limit(rows).select(F.explode(count("html")).alias("c")).groupBy("c.kind", "c.name", "c.inside")
+    counted = (chosen.select(F.explode(count("html")).alias("c")).groupBy("c.kind", "c.name", "c.inside")
                .agg(F.sum("c.n").alias("n")).collect())
     found = {(r["kind"], r["name"], r["inside"]): r["n"] for r in counted}
 
@@ -208,7 +278,7 @@ def content_elements(stretch: list[Piece]) -> set[int]:
 
 def main_text(page: str | None, scores: Scores) -> str:
     """The page's main text; blocks and white space become single blanks."""
-    pieces = list(read_page(page or ""))
+    pieces = read_page(page or "")
     known: dict[tuple[str, ...], float] = {}
     values = []
     for p in pieces:

@@ -185,6 +185,34 @@ def test_extraction_keeps_short_blocks_at_the_edges(holder):
     assert extraction.main_text(page, scores) == "A title Some words that make up the text. And some more of them. One Two"
 
 
+ARTICLE = "<p>Some words that make up the text.</p><p>And some more of them, as texts have.</p>"
+ARTICLE_TEXT = "Some words that make up the text. And some more of them, as texts have."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><nav><a>Home</a></nav><div class='content with-sidebar'><{0}>{1}</{0}><aside>See also</aside></div></body>",
+    "<body><form id='aspnetForm'><div class='menu'><a>Home</a></div><{0}>{1}</{0}><div class='site-footer'>The end</div></form></body>",
+    "<body><div class='widget'><{0}>{1}</{0}></div><div class='cookie-notice'>We use cookies</div></body>",
+    "<body><{0}>{1}</{0}><div id='comments'><article><p>" + "Nice post. " * 3 + "</p></article></div></body>"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_extraction_keeps_content_in_wrappers_named_like_furniture(page, holder):
+    scores = extraction.Scores({}, {})
+    if holder == "article" or "<article>" not in page:
+        assert extraction.main_text(page.format(holder, ARTICLE), scores) == ARTICLE_TEXT
+
+
+def test_extraction_finds_no_text_in_adverts_and_comments():
+    page = "<body><div class='ad'>Buy this now</div><div id='comments'><p>Nice post, I think.</p></div></body>"
+    assert extraction.main_text(page, extraction.Scores({}, {})) == ""
+
+
+def test_extraction_keeps_an_articles_own_header_and_sections():
+    page = ("<body><header>Our site</header><article><header class='entry-header'><h1>A title</h1></header>" + ARTICLE
+            + "<section class='notice-period'><p>Notice is one month.</p></section><section class='related-links'>More</section>"
+            "</article></body>")
+    assert extraction.main_text(page, extraction.Scores({}, {})) == f"A title {ARTICLE_TEXT} Notice is one month."
+
+
 def test_segmentation_equals_all_ways_and_restores_texts(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
