@@ -3,8 +3,9 @@
 Vectors are dealt to shards by hash. Each shard's graph has layers: all vectors
 are in the lowest one, and each higher one has a random part of those below. A
 vector's links lead to near vectors in different directions. They are stored as
-flat arrays, one row per shard. A search walks down the layers to the nearest
-vector it finds and explores around it in the lowest one. Every query searches
+flat arrays, one row per shard. Groups of vectors that only link to each other are
+joined by links between their nearest members, so every vector can be reached. A search
+explores each layer from the nearest vectors that it found in the one above. Every query searches
 every shard, and the best of all shards are merged.
 
 A shard has a bounded size, so the candidates for its links are found exactly, by
@@ -38,6 +39,8 @@ LINKS = 32
 THINNING = 16
 # Nodes that a search keeps in view.
 BREADTH = 120
+# The same in upper layers.
+UPPER_BREADTH = 24
 # Queries that search a shard in one task.
 BLOCK = 20_000
 
@@ -58,6 +61,39 @@ def diverse(points: np.ndarray, node: int, near: np.ndarray, most: int) -> np.nd
     return near[np.concatenate([np.array(chosen, np.int64), rest]).astype(np.int64)]
 
 
+def parts_of(links: list[list[int]]) -> np.ndarray:
+    """For each node the smallest node that it is connected to."""
+    left = np.repeat(np.arange(len(links)), [len(row) for row in links])
+    right = np.array([other for row in links for other in row], np.int64)
+    label = np.arange(len(links))
+    while True:
+        smaller = label.copy()
+        np.minimum.at(smaller, left, label[right])
+        np.minimum.at(smaller, right, label[left])
+        smaller = smaller[smaller]
+        if (smaller == label).all():
+            return label
+        label = smaller
+
+
+def join_parts(points: np.ndarray, links: list[list[int]]) -> None:
+    """Link each part of the graph with its nearest node outside, until there is one part only."""
+    while len(np.unique(label := parts_of(links))) > 1:
+        best: dict[int, tuple[float, int, int]] = {}
+        for block in np.array_split(np.arange(len(points)), len(points) // 512 + 1):
+            similar = points[block] @ points.T
+            similar[label[block][:, None] == label] = -2
+            nearest = similar.argmax(axis=1)
+            for node, other, value in zip(block.tolist(), nearest.tolist(), similar.max(axis=1).tolist()):
+                part = int(label[node])
+                best[part] = max(best.get(part, (-3.0, 0, 0)), (value, node, other))
+        for _, node, other in best.values():
+            if other not in links[node]:
+                links[node].append(other)
+            if node not in links[other]:
+                links[other].append(node)
+
+
 def layer_links(points: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
     """Links among some of the points as a flat array of rows, filled up with -1."""
     links: list[list[int]] = [[] for _ in nodes]
@@ -74,7 +110,8 @@ def layer_links(points: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
         for other in row:
             if len(links[other]) < most and node not in links[other]:
                 links[other].append(node)
-    flat = np.full((len(nodes), most), -1, np.int32)
+    join_parts(own, links)
+    flat = np.full((len(nodes), max(map(len, links))), -1, np.int32)
     for node, row in enumerate(links):
         flat[node, :len(row)] = nodes[row]
     return flat
@@ -97,25 +134,25 @@ class Graph:
 
     def search(self, point: np.ndarray, k: int) -> list[int]:
         """About the ``k`` nodes nearest to a unit vector."""
-        at, best = 0, float(self.points[0] @ point)
-        for links, place in zip(self.layers[:0:-1], self.place[:0:-1]):
-            while True:
-                around = links[place[at]]
-                around = around[around >= 0]
-                if not len(around):
-                    break
-                similar = self.points[around] @ point
-                if similar.max() <= best:
-                    break
-                at, best = int(around[similar.argmax()]), float(similar.max())
+        found = [(float(self.points[0] @ point), 0)]
+        for level in range(len(self.layers) - 1, -1, -1):
+            found = self.explore(level, point, found, UPPER_BREADTH if level else max(BREADTH, k))
+        return [node for _, node in heapq.nlargest(k, found)]
+
+    def explore(self, level: int, point: np.ndarray, start: list[tuple[float, int]], breadth: int) -> list[tuple[float, int]]:
+        """The ``breadth`` nearest nodes found in a layer from some of its nodes on, each with its similarity."""
+        links, place = self.layers[level], self.place[level]
         seen = np.zeros(len(self.points), bool)
-        seen[at] = True
-        ahead, found, breadth = [(-best, at)], [(best, at)], max(BREADTH, k)
+        seen[[node for _, node in start]] = True
+        found = list(start)
+        heapq.heapify(found)
+        ahead = [(-similar, node) for similar, node in start]
+        heapq.heapify(ahead)
         while ahead:
             nearest, node = heapq.heappop(ahead)
             if -nearest < found[0][0] and len(found) >= breadth:
                 break
-            around = self.layers[0][node]
+            around = links[place[node]]
             around = around[around >= 0]
             around = around[~seen[around]]
             seen[around] = True
@@ -127,11 +164,11 @@ class Graph:
                 else:
                     continue
                 heapq.heappush(ahead, (-similar, other))
-        return [node for _, node in heapq.nlargest(k, found)]
+        return found
 
 
 def build_index(vectors: DataFrame, k: int) -> DataFrame:
-    """One row per shard of ``vec_id, embedding``: its graph, and the smallest ids of each node's vectors."""
+    """One row per shard of ``vec_id, embedding``: its number from 0, its graph, and the smallest ids of each node's vectors."""
     # k + 1 copies are enough: a query that is one of them still finds k others.
     copies = (vectors.withColumn("copy", F.expr("row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"))
               .filter(F.col("copy") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
@@ -141,11 +178,12 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
         rows = matrix(shard["embedding"])
         graph = Graph(unit(rows).astype(np.float32))
-        return pa.table({"graph": pa.array([pickle.dumps((graph, rows, shard["ids"].to_pylist()))], pa.binary())})
+        return pa.table({"shard": shard["shard"][:1],
+                         "graph": pa.array([pickle.dumps((graph, rows, shard["ids"].to_pylist()))], pa.binary())})
 
     built = (nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards))).groupBy("shard")
-             .applyInArrow(build, "graph binary"))
-    return checkpoint(built.withColumn("shard", F.monotonically_increasing_id()))
+             .applyInArrow(build, "shard long, graph binary"))
+    return checkpoint(built)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -157,7 +195,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     index = build_index(found, k)
     queries = found.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("point"))
     blocks = max(1, -(-queries.count() // BLOCK))
-    shards = [r["shard"] for r in index.select("shard").collect()]
+    last = index.agg(F.max("shard")).first()[0] or 0
 
     def search(graphs: pa.Table, points: pa.Table) -> pa.Table:
         rows = []
@@ -176,7 +214,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     # Every query meets every shard, in blocks.
     left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("shard", "block")
     right = (queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-             .withColumn("at", F.explode(F.array(*map(F.lit, shards)).cast("array<long>"))).groupBy("at", "part"))
+             .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<long>"))).groupBy("at", "part"))
     return (left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -48,6 +48,17 @@ def test_neighbours_equal_all_pairs(vectors, rows):
     assert np.mean([len({*got[i]} & {*want[i]}) / 5 for i in want]) >= 0.9
 
 
+@pytest.mark.parametrize("size", [20, 80, 200])
+def test_neighbours_in_clusters_are_found(size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(6000 // size, 32))
+    points = np.repeat(centres, size, axis=0) + rng.normal(scale=0.1, size=(len(centres) * size, 32))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)[rng.permutation(len(points))]
+    graph = neighbours.Graph(points)
+    found = [len({*graph.search(points[i], 6)} & {*np.argsort(-(points @ points[i]))[:6].tolist()}) for i in range(0, len(points), 10)]
+    assert np.mean(found) / 6 >= 0.9 and min(found) > 0
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_duplicate_vectors(empty).count() == 0
