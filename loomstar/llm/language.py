@@ -9,7 +9,7 @@ of contexts by next byte. A text gets the language that codes all of it in the
 fewest bits.
 
 Letters count in lower case and all other ASCII characters as blanks. Bytes that
-are not among the 63 most frequent ones of the training text share a symbol.
+no training text has share a symbol.
 
 Only the training sample is bounded (``rows_per_language``); prediction reads
 whole texts.
@@ -36,9 +36,11 @@ from .common import fold, read_documents
 UNDETERMINED = "und"
 # Labelled documents per language that the trees are grown from, about.
 ROWS_PER_LANGUAGE = 1500
-SYMBOLS = 64
-# A context of three bytes is kept if some language has seen it this often.
-LEAST_SEEN = 30
+# A context of three bytes is kept if it makes up this share of some language's training text, so
+# languages with little text keep all of theirs.
+LEAST_SHARE = 2e-5
+# Bytes that are counted or scored at once.
+BLOCK = 1 << 20
 
 # Lower-case letters and bytes outside ASCII stand for themselves, all others for a blank.
 PLAIN = np.array([b if b >= 128 or chr(b).islower() else 32 for b in range(256)], dtype=np.uint8)
@@ -57,35 +59,32 @@ class ContextTrees:
         self.languages = sorted(counts["lang"].unique())
         grams = counts["gram"].to_numpy(np.uint32)
         n = counts["n"].to_numpy(float)
-        frequent = np.argsort(-np.bincount(grams & 255, weights=n, minlength=256), kind="stable")
-        self.symbol = np.zeros(256, np.int32)
-        for i, byte in enumerate(frequent[:SYMBOLS - 1]):
-            self.symbol[byte] = i + 1
-        a, b, c, d = (self.symbol[(grams >> shift) & 255] for shift in (24, 16, 8, 0))
+        bytes_seen = np.unique(grams & 255)
+        self.symbols = symbols = len(bytes_seen) + 1
+        symbol = np.zeros(256, np.int32)
+        symbol[bytes_seen] = np.arange(1, symbols)
+        self.symbol = symbol
+        a, b, c, d = (symbol[(grams >> shift) & 255] for shift in (24, 16, 8, 0))
         which = np.searchsorted(self.languages, counts["lang"].to_numpy(str)) if self.languages else grams
-
-        bits = np.full((len(self.languages), 1, SYMBOLS), np.log2(SYMBOLS), np.float32)
-        for order, context in enumerate((0 * c, c, b * SYMBOLS + c)):
-            seen = np.zeros((len(self.languages), SYMBOLS ** order, SYMBOLS), np.float32)
-            np.add.at(seen, (which, context, d), n)
-            bits = self._extend(seen, bits[:, np.arange(SYMBOLS ** order) % bits.shape[1]])
-        # Rows: first all contexts of two symbols, then those of three that were seen often enough.
-        context = (a * SYMBOLS + b) * SYMBOLS + c
-        totals = np.zeros((len(self.languages), SYMBOLS ** 3))
-        np.add.at(totals, (which, context), n)
-        kept = np.flatnonzero(totals.max(axis=0, initial=0) >= LEAST_SEEN)
-        place = np.full(SYMBOLS ** 3, -1)
-        place[kept] = np.arange(len(kept))
-        often = place[context] >= 0
-        seen = np.zeros((len(self.languages), len(kept), SYMBOLS), np.float32)
-        np.add.at(seen, (which[often], place[context[often]], d[often]), n[often])
-        shorter = np.arange(SYMBOLS ** 3) % SYMBOLS ** 2
-        longest = self._extend(seen, bits[:, shorter[kept]])
-        self.row = shorter.astype(np.int32)
-        self.row[kept] = SYMBOLS ** 2 + np.arange(len(kept))
-        self.bits = np.ascontiguousarray(
-            np.concatenate([bits, longest], axis=1).transpose(1, 2, 0).reshape(
-                (SYMBOLS ** 2 + len(kept)) * SYMBOLS, len(self.languages)))
+        sizes = np.bincount(which, weights=n, minlength=len(self.languages))
+
+        # One row per context that is kept, beginning with equal chances; ``row`` gives each context's longest kept ending.
+        bits = np.full((len(self.languages), 1, symbols), np.log2(symbols), np.float32)
+        row = np.zeros(1, np.int32)
+        for order, context in enumerate((0 * c, c, b * symbols + c, (a * symbols + b) * symbols + c)):
+            found, at = np.unique(context, return_inverse=True)
+            totals = np.zeros((len(self.languages), len(found)))
+            np.add.at(totals, (which, at), n)
+            kept = (totals >= LEAST_SHARE * sizes[:, None]).any(axis=0) if order == 3 else np.ones(len(found), bool)
+            place, used = np.cumsum(kept) - 1, kept[at]
+            seen = np.zeros((len(self.languages), int(kept.sum()), symbols), np.float32)
+            np.add.at(seen, (which[used], place[at[used]], d[used]), n[used])
+            row = row[np.arange(symbols ** order) % len(row)]
+            longer = self._extend(seen, bits[:, row[found[kept]]])
+            row[found[kept]] = bits.shape[1] + np.arange(longer.shape[1])
+            bits = np.concatenate([bits, longer], axis=1)
+        self.row = row
+        self.bits = np.ascontiguousarray(bits.transpose(1, 2, 0).reshape(bits.shape[1] * symbols, len(self.languages)))
 
     @staticmethod
     def _extend(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -98,9 +97,29 @@ class ContextTrees:
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that the whole text takes under each language."""
-        s = self.symbol[plain_bytes(text)]
-        context = (s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]
-        return self.bits[self.row[context] * SYMBOLS + s[3:]].sum(axis=0, dtype=float)
+        s, bits = self.symbol[plain_bytes(text)], np.zeros(len(self.languages))
+        for start in range(0, len(s) - 3, BLOCK):
+            part = s[start:start + BLOCK + 3]
+            context = (part[:-3] * self.symbols + part[1:-2]) * self.symbols + part[2:-1]
+            bits += self.bits[self.row[context] * self.symbols + part[3:]].sum(axis=0, dtype=float)
+        return bits
+
+
+def counted_grams(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' groups of four bytes and how often each occurs, counted anew for every block of text."""
+    held: list[np.ndarray] = []
+    size = 0
+    for text in texts:
+        plain = plain_bytes(text)
+        for start in range(0, len(plain) - 3, BLOCK):
+            b = plain[start:start + BLOCK + 3].astype(np.uint32)
+            held.append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
+            size += len(held[-1])
+            if size >= BLOCK:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held, size = [], 0
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -114,13 +133,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
         for batch in batches:
             table = pd.DataFrame({"text": batch.column(0).to_pylist(), "lang": batch.column(1).to_pylist()})
             for language, texts in table.groupby("lang")["text"]:
-                grams = []
-                for value in texts:
-                    b = plain_bytes(value).astype(np.uint32)
-                    grams.append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
-                found, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(found)), pa.array(found.astype(np.int64)),
-                                                  pa.array(n)], ["lang", "gram", "n"])
+                for found, n in counted_grams(texts):
+                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(found)), pa.array(found.astype(np.int64)),
+                                                      pa.array(n)], ["lang", "gram", "n"])
 
     return ContextTrees(sample.mapInArrow(count, "lang string, gram long, n long")
                         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

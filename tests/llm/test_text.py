@@ -176,6 +176,25 @@ def test_extraction_learns_from_indented_pages_with_skip_links(spark):
     assert extraction.main_text("<body>\n<p>Plain text right in the body.</p>\n</body>", scores) == "Plain text right in the body."
 
 
+def test_languages_with_few_texts_keep_their_letters(spark, monkeypatch):
+    # Made-up languages: eight with Latin letters and much text, two with Cyrillic letters and little.
+    rng = random.Random(6)
+    letters = ["".join(rng.sample("abcdefghijklmnopqrstuvwxyzäöüßéèàçñőűřšž", 16)) for _ in range(8)]
+    letters += ["абвгдежзиклмнопр", "опрстуфхцчшщъыьэ"]
+    made = {f"l{i}": ["".join(rng.choices(own, k=rng.randrange(2, 8))) for _ in range(60)] for i, own in enumerate(letters)}
+
+    def texts(lang, n):
+        return [(" ".join(rng.choices(made[lang], k=30)), lang) for _ in range(n)]
+
+    labelled = [row for lang in made for row in texts(lang, 12 if lang in ("l8", "l9") else 200)]
+    asked = [row for lang in made for row in texts(lang, 10)] + [(" ".join(made["l9"]) * 8000, "l9")]
+    trees = language.train(spark.createDataFrame(labelled, "text string, lang string"))
+    at_once = trees.code_lengths(asked[-1][0])
+    monkeypatch.setattr(language, "BLOCK", 1000)
+    assert np.allclose(trees.code_lengths(asked[-1][0]), at_once)
+    assert all(trees.languages[trees.code_lengths(text).argmin()] == lang for text, lang in asked)
+
+
 @pytest.mark.parametrize("holder", ["article", "main", "div class='text'"])
 def test_extraction_keeps_short_blocks_at_the_edges(holder):
     scores = extraction.Scores({}, {"li": -0.5, "a": -0.5, "div": -0.5, "h1": -0.1, "p": -0.1})
