@@ -23,6 +23,7 @@ import json
 import os
 import zlib
 from bisect import bisect_left, insort
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,10 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tokenizers import Tokenizer
 
-from .common import checkpoint, read_documents
+from ..sources.store import stage
+from .common import read_documents
 
 SEQUENCE_LENGTH = 2048
 # The id that closes every document.
@@ -161,9 +164,19 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-def document_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+@cache
+def slow_tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
+def document_ids(encoding: tiktoken.Encoding, text: str | None, tokenizer_json: str) -> np.ndarray:
     """The ids of a whole text and the closing id."""
-    return np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+    try:
+        ids = encoding.encode(text or "", allowed_special="all")
+    except ValueError:
+        # The fast encoder gives up on a million blanks in a row.
+        ids = slow_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, END_ID], dtype="<u4")
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -175,7 +188,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
         for batch in batches:
             rows = [(doc, i, start, len(ids), ids)
                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for i, (start, ids) in enumerate(cut(document_ids(encoding, text), capacity))]
+                    for i, (start, ids) in enumerate(cut(document_ids(encoding, text, shared.value), capacity))]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in
                        enumerate([batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64()])]
             ends = np.cumsum([0, *[r[3] for r in rows]], dtype=np.int32)
@@ -233,8 +246,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     """Tokenise ``doc_id, text`` and pack the pieces: one row per piece, with its ``ids`` and its place in a sequence."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    pieces = checkpoint(tokenized_pieces(docs, tokenizer_json, capacity)
-                        .withColumns({"_digest": F.xxhash64("ids"), "_row": F.monotonically_increasing_id()}))
+    pieces = stage(tokenized_pieces(docs, tokenizer_json, capacity)
+                   .withColumns({"_digest": F.xxhash64("ids"), "_row": F.monotonically_increasing_id()}), "pieces")
     # Ranking sorts all pieces, so the ids join only afterwards. Rows are numbered, as ``doc_id`` may repeat.
     placed = pack(pieces.drop("ids"), capacity, ["doc_id", "piece", "start", "length", "_digest"])
     return placed.join(pieces.select("_row", "ids"), "_row").select(

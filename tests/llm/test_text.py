@@ -176,6 +176,15 @@ def test_extraction_learns_from_indented_pages_with_skip_links(spark):
     assert extraction.main_text("<body>\n<p>Plain text right in the body.</p>\n</body>", scores) == "Plain text right in the body."
 
 
+def test_packing_takes_long_runs_of_blanks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+    text = "a" + " " * 1_100_000 + "b c"
+    want = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+    got = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("start").collect()
+    assert [i for r in got for i in r.ids] == want
+
+
 def test_languages_with_few_texts_keep_their_letters(spark, monkeypatch):
     # Made-up languages: eight with Latin letters and much text, two with Cyrillic letters and little.
     rng = random.Random(6)
