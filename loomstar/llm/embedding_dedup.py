@@ -4,9 +4,10 @@ Unit vectors are dealt to cells around coarse centres. A list holds, for each of
 its vectors, the codes of its residual in several subspaces and how far the
 coded vector is off. A vector is compared with its own list and with every
 other that can hold one close enough: no vector in a cell lies nearer than the
-plane half-way to the cell's centre. There, distances to the codes are summed
-from a table. Less the coding error they never exceed the true distances, so
-exact cosines of the pairs that pass give every link, and none is missed.
+plane half-way to the cell's centre. There, distances to what the codes stand for
+come from matrix products, for many vectors at once. Less the coding error they never
+exceed the true distances, so exact cosines of the pairs that pass give every link,
+and none is missed.
 
 Equal vectors are compared once and count as often as they occur. The centres
 and codes are fitted on at most ``SAMPLE`` vectors; they affect speed only.
@@ -34,6 +35,8 @@ SUBSPACES = 8
 CODES = 256
 # Vectors of a list, and vectors compared with it, that meet in one task at most, about.
 BLOCK = 2000
+# Components of all pairs that are looked at together, about.
+PAIRED = 4_000_000
 
 
 class Quantizer(NamedTuple):
@@ -48,24 +51,27 @@ class Quantizer(NamedTuple):
         errors = sum(((p - book[c]) ** 2).sum(axis=1) for p, book, c in zip(parts, self.codebooks, codes.T))
         return cells, codes.astype(np.uint8), np.sqrt(errors)
 
-    def distances(self, row: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from an exact vector to the coded ones of a cell."""
-        parts = np.array_split(row - self.centres[cell], len(self.codebooks))
-        tables = [((book - p) ** 2).sum(axis=1) for p, book in zip(parts, self.codebooks)]
-        return np.sqrt(sum(table[c] for table, c in zip(tables, codes.T)))
+    def decode(self, cell: int, codes: np.ndarray) -> np.ndarray:
+        """The vectors that a cell's codes stand for."""
+        return self.centres[cell] + np.concatenate([book[c] for book, c in zip(self.codebooks, codes.T)], axis=1)
 
     def cells_within(self, rows: np.ndarray, cells: np.ndarray, reach: float) -> list[np.ndarray]:
         """The cells, from each row's own on, that can hold vectors within reach of it."""
         found = []
-        for row, cell in zip(rows, cells):
-            squares = ((self.centres - row) ** 2).sum(axis=1)
-            apart = np.sqrt(((self.centres - self.centres[cell]) ** 2).sum(axis=1))
+        apart = np.sqrt(squared_distances(self.centres, self.centres))
+        for part in np.array_split(np.arange(len(rows)), len(rows) // 1024 + 1):
+            squares, own = squared_distances(rows[part], self.centres), cells[part]
             # Half-way planes: (d2 - d1) / 2 |c2 - c1| is the distance to the one between two centres.
-            near = squares - squares[cell] <= 2 * reach * apart + 1e-9
-            found.append(np.flatnonzero(near & (np.arange(len(near)) >= cell)))
+            near = squares - squares[np.arange(len(part)), own][:, None] <= 2 * reach * apart[own] + 1e-9
+            near &= np.arange(len(apart)) >= own[:, None]
+            found.extend(map(np.flatnonzero, near))
         return found
 
 
+def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.maximum(0, (rows ** 2).sum(axis=1)[:, None] + (others ** 2).sum(axis=1) - 2 * rows @ others.T)
+
+
 def fit(vectors: DataFrame, rows: int) -> Quantizer:
     """Fit on at most ``SAMPLE`` of the ``rows`` vectors."""
     sample = (vectors.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow())
@@ -89,14 +95,16 @@ def compare(listed: pa.Table, visiting: pa.Table, quantizer: Quantizer, cosine:
     copies, guest_copies = listed["copies"].to_numpy(), visiting["guest_copies"].to_numpy()
     reach = np.sqrt(2 - 2 * cosine) + 1e-6
     left, right = [], []
-    for i, point in enumerate(points):
-        near = quantizer.distances(point / points_sizes[i], cell, codes) <= reach + errors
+    coded, within = quantizer.decode(cell, codes), (reach + errors) ** 2 + 1e-9
+    for part in np.array_split(np.arange(len(points)), len(points) * rows.size // PAIRED + 1):
+        near = squared_distances(points[part] / points_sizes[part, None], coded) <= within
         # Within its own list, a vector is compared with those after it.
-        near &= (ids > guests[i]) | (home[i] != cell)
-        at = np.flatnonzero(near)
-        at = at[(rows[at] * point).sum(axis=1) / (sizes[at] * points_sizes[i]) >= cosine]
-        left.append(np.full(len(at), i))
-        right.append(at)
+        near &= (ids > guests[part, None]) | (home[part, None] != cell)
+        i, at = np.nonzero(near)
+        i = part[i]
+        linked = (rows[at] * points[i]).sum(axis=1) / (sizes[at] * points_sizes[i]) >= cosine
+        left.append(i[linked])
+        right.append(at[linked])
     a, b = np.concatenate(left), np.concatenate(right)
     nodes, place = np.unique(np.concatenate([guests[a], ids[b]]), return_inverse=True)
     x, y = place[:len(a)], place[len(a):]

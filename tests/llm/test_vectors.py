@@ -38,6 +38,20 @@ def test_near_duplicates_equal_all_pairs(vectors, rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_codes_stand_for_vectors_as_far_off_as_stored():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(3000, 20))
+    coder = embedding_dedup.Quantizer(rows[:7], [part[:16] for part in np.array_split(rows, 8, axis=1)])
+    cells, codes, errors = coder.encode(rows)
+    for cell in range(7):
+        off = rows[cells == cell] - coder.decode(cell, codes[cells == cell])
+        assert np.linalg.norm(off, axis=1) == pytest.approx(errors[cells == cell])
+    # The cells that a vector visits hold every later one within reach of it.
+    apart = np.sqrt(embedding_dedup.squared_distances(rows, rows))
+    for row, visits in enumerate(coder.cells_within(rows, cells, 3.0)):
+        assert {*cells[(apart[row] <= 3.0) & (cells >= cells[row])]} <= {*visits}
+
+
 def test_neighbours_equal_all_pairs(vectors, rows):
     near = np.round(cosines(rows), 12)
     got = {}
