@@ -8,6 +8,10 @@ joined by links between their nearest members, so every vector can be reached. A
 explores each layer from the nearest vectors that it found in the one above. Every query searches
 every shard, and the best of all shards are merged.
 
+Where vectors have no near neighbours to speak of, as in random data of many dimensions, links lead
+a search astray. So what it found in a shard is checked: matrix products show the vectors that are as
+near as the ``k``-th found, and any that the search missed join the result, which is thus exact.
+
 A shard has a bounded size, so the candidates for its links are found exactly, by
 blocks of matrix products, instead of by inserting one vector after the other.
 Equal vectors are one node.
@@ -186,8 +190,16 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     return checkpoint(built)
 
 
+def as_near(points: np.ndarray, queries: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each query, the points whose similarity to it reaches its bound, or misses it by a rounding error."""
+    found: list[np.ndarray] = []
+    for part in np.array_split(np.arange(len(queries)), len(queries) // 256 + 1):
+        found.extend(map(np.flatnonzero, queries[part] @ points.T >= bounds[part, None] - 1e-5))
+    return found
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
-    """For each query among ``vec_id, embedding``, the ``k`` rows with the largest cosine found.
+    """For each query among ``vec_id, embedding``, the ``k`` rows with the largest cosine.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine.
     """
@@ -201,18 +213,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         rows = []
         if graphs.num_rows and points.num_rows:
             graph, originals, ids = pickle.loads(graphs["graph"][0].as_py())
-            for query, point in zip(points["query_id"].to_pylist(), matrix(points["point"])):
-                nodes = graph.search((point / np.linalg.norm(point)).astype(np.float32), 4 * k)
+
+            def ranked(query: int, point: np.ndarray, nodes: list[int] | np.ndarray) -> list[tuple[float, int]]:
                 near = originals[nodes]
                 scores = (near * point).sum(axis=1) / (np.sqrt((near * near).sum(axis=1)) * np.sqrt((point * point).sum()))
-                ranked = sorted((-score, i) for score, node in zip(scores.tolist(), nodes) for i in ids[node] if i != query)
-                rows.extend((query, i, -score) for score, i in ranked[:k])
+                # The query itself may be one of the k + 1 nearest nodes, so none behind them counts.
+                best = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1]) if len(scores) > k + 1 else range(len(scores))
+                return sorted((-scores[n].item(), i) for n in best for i in ids[nodes[n]] if i != query)[:k]
+
+            queries, wanted = points["query_id"].to_pylist(), matrix(points["point"])
+            units = unit(wanted).astype(np.float32)
+            found = [ranked(*query, graph.search(u, 4 * k)) for *query, u in zip(queries, wanted, units)]
+            bounds = np.array([-best[-1][0] if len(best) == k else -2 for best in found], np.float32)
+            for query, point, nodes in zip(queries, wanted, as_near(graph.points, units, bounds)):
+                rows.extend((query, i, -score) for score, i in ranked(query, point, nodes))
         return pa.table({"query_id": pa.array([r[0] for r in rows], pa.int64()),
                          "vec_id": pa.array([r[1] for r in rows], pa.int64()),
                          "score": pa.array([r[2] for r in rows], pa.float64())})
 
-    # Every query meets every shard, in blocks.
-    left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("shard", "block")
+    # Every query meets every shard, in blocks. Keys need the same types on both sides: equal numbers of
+    # different types go to different tasks.
+    left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).groupBy("shard", "block")
     right = (queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
              .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<long>"))).groupBy("at", "part"))
     return (left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")

@@ -62,6 +62,29 @@ def test_neighbours_equal_all_pairs(vectors, rows):
     assert np.mean([len({*got[i]} & {*want[i]}) / 5 for i in want]) >= 0.9
 
 
+def test_neighbours_from_many_shards_and_tasks(spark, vectors, monkeypatch):
+    want = neighbours.nearest(vectors, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(neighbours, "SHARD", 20)
+    monkeypatch.setattr(neighbours, "BLOCK", 5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = neighbours.nearest(vectors, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+
+
+def test_neighbours_among_vectors_with_much_in_common_are_all_found(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=64) + rng.normal(scale=0.001, size=(6000, 64))
+    got = {}
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    for r in neighbours.nearest(rows, F.col("vec_id") % 50 == 0).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert got == {i: [j for j in np.argsort(-(points @ points[i]))[:6].tolist() if j != i] for i in range(0, 6000, 50)}
+
+
 @pytest.mark.parametrize("size", [20, 80, 200])
 def test_neighbours_in_clusters_are_found(size):
     rng = np.random.default_rng(size)
