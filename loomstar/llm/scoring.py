@@ -10,8 +10,8 @@ with enough context, and windows of many texts are worked out together.
 Training takes two steps, and its work grows with the corpus:
 
 1. Starting weights come from windows of some training texts, ``FIRST_WINDOWS`` to twice as many.
-2. Each task improves them on one window of each of its training texts, and the results
-   are averaged by the number of windows.
+2. Each task improves them on all windows of its training texts, which together hold every
+   id, and the results are averaged by the number of windows.
 
 The plain score beside it multiplies smoothed frequencies of words, counted over all
 training texts (see ``corpus_counts``).
@@ -50,8 +50,8 @@ SYMBOLS = CLUSTERS * MEMBERS
 START = SYMBOLS
 WIDTH, HIDDEN = 16, 32
 FIRST_WINDOWS = 6_000
-# Windows that are learned from and scored together.
-BATCH, SCORED_TOGETHER = 64, 128
+# Windows that are learned from together, at first and later on, and windows that are scored together.
+BATCH, LATER_BATCH, SCORED_TOGETHER = 64, 256, 128
 
 
 def text_ids(encoder: ByteLevelEncoder, text: str | None) -> np.ndarray:
@@ -202,6 +202,18 @@ def training_windows(ids: list, symbols: Symbols) -> np.ndarray:
     return out
 
 
+def all_windows(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Windows that hold each symbol of texts, which end at ``ends``, once as one to predict; -1 stands behind the shorter ones."""
+    starts = np.concatenate([[0], ends[:-1]])
+    count = -(-(ends - starts) // WINDOW)
+    owner = np.repeat(np.arange(len(ends)), count)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    places = (starts[owner] + number * WINDOW)[:, None] + np.arange(-1, WINDOW)
+    out = np.where(places < ends[owner, None], symbols[np.clip(places, 0, len(symbols) - 1)], -1)
+    out[number == 0, 0] = START
+    return out
+
+
 def id_counts(texts: DataFrame, size: int) -> np.ndarray:
     """How often each of ``size`` ids stands in the lists ``ids``, all of them counted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,16 +256,18 @@ def train(texts: DataFrame, size: int) -> tuple[Symbols, AttentionModel]:
         known, weights = shared.value
         own, seen = AttentionModel([w.copy() for w in weights]), 0
         for batch in batches:
-            found = training_windows(batch.column(0).to_pylist(), known)
-            for at in range(0, len(found), BATCH):
-                own.learn(found[at:at + BATCH], 0.001)
-            seen += len(found)
+            for start in range(0, batch.num_rows, 512):
+                ids, ends = lists(batch.column(0).slice(start, 512))
+                found = all_windows(known.of[ids], ends)
+                for at in range(0, len(found), LATER_BATCH):
+                    own.learn(found[at:at + LATER_BATCH], 0.001)
+                seen += len(found)
         if seen:
             values = np.concatenate([w.ravel() for w in own.weights]).astype(float) * seen
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values), pa.array([seen] * len(values))],
                                              ["place", "value", "n"])
 
-    improved = (windows.select("ids").mapInArrow(improve, "place long, value double, n long").groupBy("place")
+    improved = (texts.select("ids").mapInArrow(improve, "place long, value double, n long").groupBy("place")
                 .agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").collect())
     if improved:
         values, ends = np.array([r["value"] for r in improved], np.float32), np.cumsum([w.size for w in model.weights])[:-1]

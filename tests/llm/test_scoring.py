@@ -167,6 +167,14 @@ def test_scores_of_words_and_of_the_model(spark, rows, docs):
     assert len(untrained) == 5 and all(r.train_tokens == 0 and r.score < 0 for r in untrained)
 
 
+def test_training_windows_hold_every_id_once():
+    rng, width = np.random.default_rng(6), scoring.WINDOW
+    texts = [rng.integers(0, scoring.SYMBOLS, n) for n in (1, width - 1, width, width + 1, 5 * width + 3)]
+    windows = scoring.all_windows(np.concatenate(texts), np.cumsum(list(map(len, texts))))
+    pairs = [(a, b) for row in windows.tolist() for a, b in zip(row, row[1:]) if b >= 0]
+    assert pairs == [pair for t in texts for pair in zip([scoring.START, *t.tolist()], t.tolist())]
+
+
 def test_model_gradients_and_windows():
     rng, model = np.random.default_rng(3), scoring.AttentionModel()
     windows = rng.integers(0, scoring.SYMBOLS, (5, scoring.WINDOW + 1))
