@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from loomstar.functions import key_text, platform_fee, mean_price
-from loomstar.operators.merge import assign_ids, upsert
+from loomstar.operators.merge import assign_ids, may_conflict, upsert
 from loomstar.operators.quality import complete_rows, duplicate_keys, null_column_names, null_counts, null_rows
 from loomstar.operators.selection import most_frequent, top_n_per_group
-from loomstar.schemas import PRODUCT
+from loomstar.schemas import CUSTOMER, PRODUCT
 
 
 def test_assign_ids_distinct_repeatable_and_independent_of_partitioning(spark):
@@ -21,6 +21,17 @@ def test_assign_ids_distinct_repeatable_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(101, 3101))
 
 
+def test_keys_that_may_conflict(spark):
+    day = dt.date(1990, 1, 1)
+    rows = [("same", "e", "street 1", day), ("same", "e", "street 1", day), ("address", "e", "street 1", day),
+            ("address", "e", "street 2", day), ("birthday", "e", "street 1", day), ("birthday", "e", "street 1", None),
+            ("nothing", "e", None, None), ("nothing", "e", None, None), ("once", "e", None, day)]
+    df = spark.createDataFrame(rows, "customer_name string, customer_email string, customer_address string, customer_birthday date")
+    found = may_conflict(df, CUSTOMER)
+    named = df.select("customer_name", F.xxhash64("customer_name", "customer_email").alias("key")).join(found, "key").distinct()
+    assert {r.customer_name for r in named.collect()} == {"address", "birthday"}
+
+
 def test_most_frequent_ties_and_nulls(spark):
     rows = [(1, "b"), (1, "a"), (1, "b"), (1, "a"), (1, None), (1, None), (1, None),
             (2, None), (3, "Z"), (3, "a")]
