@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import jaccard, language, packing, quality, repeats
-from loomstar.llm.common import release_shuffles
-from loomstar.session import new_work_dir
+from loomstar.session import new_work_dir, release_shuffles
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 

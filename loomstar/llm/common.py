@@ -27,8 +27,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete a finished step's shuffle files, so that long jobs don't pile them up."""
-    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -38,7 +38,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import checkpoint, read_documents, release_shuffles
+from ..session import release_shuffles
+from .common import checkpoint, read_documents
 from .hashing import RangeHashes, mix, text_bytes
 
 LENGTH = 50

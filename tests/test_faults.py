@@ -14,6 +14,7 @@ from loomstar.operators.quality import QualityError
 from loomstar.plans import audit, refresh, report, warehouse
 from loomstar.session import new_work_dir, shared_dir
 from loomstar.sources import read_sources, read_warehouse
+from loomstar.sources.store import STAGED
 from loomstar.streaming import jobs
 
 
@@ -90,3 +91,13 @@ def test_replayed_batch_keeps_the_streaming_mart_whole(spark, odd):
     run()
     got = jobs.read_latest_epoch(spark, f"{root}/out/mart", jobs.MART_SCHEMA)
     assert normalise(spark_rows(got)) == normalise(spark_rows(report.customer_report(read_warehouse(spark, odd))))
+
+
+def test_refresh_stages_its_rows_and_caches_nothing(spark, sf0001):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    store = refresh.MartStore(spark, new_work_dir(spark, "test"))
+    rows = refresh.refresh_mart(read_warehouse(spark, sf0001), store, refresh.LAST_REFRESH)
+    assert rows.count() == store.mart().count() > 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    staged = [path for path, purpose in store.folders.made.items() if purpose == STAGED]
+    assert len(staged) == 1 and "affected" in staged[0]
