@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import report_period
 from ..schemas import CUSTOMER, FACT, FACT_KEY, WAREHOUSE_SCHEMAS
 from ..session import new_work_dir
-from ..sources import read_sources, union_sources
+from ..sources import conformed_rows, read_sources
 from ..sources.store import TableStore, stage
 from .refresh import MartStore, refresh_mart
 from .warehouse import (
@@ -122,7 +122,7 @@ def remove_superseded_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and refresh on two nights, then free what they replaced or staged; what is left per table."""
     warehouse = open_store(spark, new_work_dir(spark, "warehouse"), data_dir)
     mart = MartStore(spark, new_work_dir(spark, "mart"))
-    nights = [(union_sources(read_sources(spark, data_dir)), NIGHTLY_BATCH_TS), (next_night_rows(spark, data_dir), NEXT_BATCH_TS)]
+    nights = [(conformed_rows(read_sources(spark, data_dir)), NIGHTLY_BATCH_TS), (next_night_rows(spark, data_dir), NEXT_BATCH_TS)]
     for rows, batch_ts in nights:
         load_rows(warehouse, rows, batch_ts)
         refresh_mart(current_warehouse(warehouse), mart, batch_ts)

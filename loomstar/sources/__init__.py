@@ -6,6 +6,7 @@ from .conform import (
     conform_external,
     conform_normalized,
     conform_wide,
+    conformed_rows,
     shop_rows,
     tagged_shop_rows,
     union_all,
@@ -18,6 +19,7 @@ __all__ = [
     "conform_external",
     "conform_normalized",
     "conform_wide",
+    "conformed_rows",
     "read_source",
     "read_sources",
     "read_table",

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from loomstar.operators.merge import upsert
 from loomstar.operators.quality import QualityError
 from loomstar.plans import refresh, report, warehouse
-from loomstar.schemas import FACT
+from loomstar.schemas import DIMENSIONS, FACT
 from loomstar.session import new_work_dir
 from loomstar.sources import read_warehouse
-from loomstar.sources.store import TableStore
+from loomstar.sources.store import STAGED, TableStore
 
 
 def files(folder: str) -> dict[str, int]:
@@ -98,3 +98,28 @@ def test_report_scans_each_table_once(spark, odd, capsys):
         report.customer_report(read_warehouse(spark, odd), grain).explain()
         plan = capsys.readouterr().out
         assert plan.count("f_order.parquet") == 1
+
+
+def test_load_counts_repeated_rows_once_and_clears_what_it_staged(spark, odd):
+    rows = warehouse.next_night_rows(spark, odd)
+    figures = []
+    for batch in (rows.distinct(), rows.union(rows)):
+        store = warehouse.open_store(spark, new_work_dir(spark, "test"), odd)
+        figures.append(warehouse.load_rows(store, batch, warehouse.NEXT_BATCH_TS))
+        assert STAGED not in store.folders.made.values()
+    assert figures[0] is not None and figures[0] == figures[1]
+
+
+def test_orders_get_their_ids_without_moving_business_keys(spark, odd, monkeypatch):
+    rows = warehouse.complete_rows(warehouse.next_night_rows(spark, odd), warehouse.REQUIRED_COLUMNS)
+    dims = warehouse.merged_dimensions(rows, warehouse.read_warehouse(spark, odd), warehouse.NEXT_BATCH_TS)
+    ids = warehouse.with_surrogate_ids(rows, dims)
+    assert set(ids.columns) == {*FACT.business_key, *FACT.tracked}
+    plain = rows
+    for spec in DIMENSIONS:
+        plain = plain.drop(spec.id_column).join(dims[spec.table].select(spec.id_column, *spec.business_key), list(spec.business_key))
+    want = normalise(spark_rows(plain.select(*ids.columns)))
+    assert want and normalise(spark_rows(ids)) == want
+    # As if two members had the same hash.
+    monkeypatch.setattr(warehouse, "hashes_collide", lambda table, spec: True)
+    assert normalise(spark_rows(warehouse.with_surrogate_ids(rows, dims))) == want
