@@ -7,10 +7,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from loomstar.functions import key_text, platform_fee, mean_price
-from loomstar.operators.merge import assign_ids, may_conflict, upsert
+from loomstar.operators.merge import assign_ids, batch_members, conflicting_keys, may_conflict, upsert
 from loomstar.operators.quality import complete_rows, duplicate_keys, null_column_names, null_counts, null_rows
 from loomstar.operators.selection import most_frequent, top_n_per_group
-from loomstar.schemas import CUSTOMER, PRODUCT
+from loomstar.plans import audit
+from loomstar.schemas import CUSTOMER, DIMENSIONS, PRODUCT
+from loomstar.sources import read_sources
 
 
 def test_assign_ids_distinct_repeatable_and_independent_of_partitioning(spark):
@@ -92,3 +94,11 @@ def test_upsert_type1(spark):
     assert out[("Mug", Decimal("1.50"))].product_id == 10
     assert out[("Mug", Decimal("1.50"))].product_type is None
     assert len(out) == 3
+
+
+def test_conflicts_are_sought_among_suspect_keys_only(spark, odd):
+    rows = audit.loadable_rows(read_sources(spark, odd))
+    found = audit.key_conflicts(rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 4
+    want = sum(conflicting_keys(batch_members(rows, s), s).count() for s in (*DIMENSIONS, audit.ORDER_BATCH))
+    assert found.count() == want > 0
