@@ -11,8 +11,9 @@ from loomstar.operators.merge import assign_ids, batch_members, conflicting_keys
 from loomstar.operators.quality import complete_rows, duplicate_keys, null_column_names, null_counts, null_rows
 from loomstar.operators.selection import most_frequent, top_n_per_group
 from loomstar.plans import audit
-from loomstar.schemas import CUSTOMER, DIMENSIONS, PRODUCT
-from loomstar.sources import read_sources
+from loomstar.schemas import CUSTOMER, DIMENSIONS, PRODUCT, SOURCE_SCHEMAS
+from loomstar.session import bound_tasks
+from loomstar.sources import conform_external, read_sources
 
 
 def test_assign_ids_distinct_repeatable_and_independent_of_partitioning(spark):
@@ -102,3 +103,20 @@ def test_conflicts_are_sought_among_suspect_keys_only(spark, odd):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 4
     want = sum(conflicting_keys(batch_members(rows, s), s).count() for s in (*DIMENSIONS, audit.ORDER_BATCH))
     assert found.count() == want > 0
+
+
+def test_joins_hash_the_smaller_side_instead_of_sorting_the_orders_of_a_large_customer(spark):
+    def table(name, n):
+        return spark.range(n).select(*[F.least(F.col("id"), F.lit(9)).alias(f.name) if f.name == "customer_id"
+                                       else F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name]])
+
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bound_tasks(spark)
+        joined = conform_external(table("ext_products_orders", 500), table("ext_customers", 10))
+        assert len(joined.collect()) == 500
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
