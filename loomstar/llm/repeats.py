@@ -4,12 +4,13 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also occurs in a
 document with a smaller id. Sorting every suffix of a corpus would move many
 times its size, so only some suffixes are looked at:
 
-1. In each window of ``LENGTH`` bytes, the run of ``ANCHOR`` bytes with the smallest
-   hash is an anchor. Equal windows have equal anchors in equal places, so a
-   repeat never goes unnoticed.
+1. In each window of ``LENGTH`` bytes, one run of ``ANCHOR`` bytes is an anchor. Which one
+   depends on the window's bytes alone, so equal windows have equal anchors in equal
+   places, and a repeat never goes unnoticed. Anchors are longer than common phrases, or
+   most of them would recur in a large corpus without being part of a repeat.
 2. Occurrences of an anchor meet in Spark. One whose whole surroundings, all
    windows that hold it, occur in an earlier document is settled. That is the
-   inside of long repeats.
+   inside of long repeats. If this settles all but the first document's, nothing is left to compare.
 3. The rest, mostly the ends of repeats, fetch their surroundings. The suffixes
    that start at the anchors are sorted. Neighbours' common prefixes form nested
    intervals: at each depth, an interval holds all occurrences of one string.
@@ -43,11 +44,14 @@ from .common import checkpoint, read_documents
 from .hashing import RangeHashes, mix, text_bytes
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 30
 # How far left of an anchor a window that holds it can start.
 REACH = LENGTH - ANCHOR
+# The place of a window's smallest seed, modulo the number of places for an anchor, is where its anchor stands. So
+# neighbouring windows mostly agree on one, though anchors are long. Seeds are as long as anchors modulo that number.
+SEED = ANCHOR % (REACH + 1)
 # Open occurrences of an anchor that are sorted together, at most, and occurrences that a task sorts, about.
-TOGETHER = 2_000
+TOGETHER = 50_000
 IN_TASK = 500_000
 
 
@@ -66,15 +70,19 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     ranges = RangeHashes(data)
-    starts = np.arange(len(data) - ANCHOR + 1)
-    hashes = ranges.of(starts, starts + ANCHOR)
-    edge = np.zeros(REACH, np.uint64)
-    smallest = np.concatenate([edge, sliding(hashes, REACH + 1, np.minimum), edge])
-    at = np.flatnonzero(sliding(smallest, REACH + 1, np.maximum) == hashes)
+    seeds = np.arange(len(data) - SEED + 1)
+    # Half a hash and the place, so that the first of equal seeds counts.
+    ranked = ranges.of(seeds, seeds + SEED) >> np.uint64(32) << np.uint64(32) | seeds.astype(np.uint64)
+    smallest = (sliding(ranked, LENGTH - SEED + 1, np.minimum) & np.uint64(2 ** 32 - 1)).astype(np.int64)
+    windows = np.arange(len(smallest))
+    chosen = np.zeros(len(data), bool)
+    chosen[windows + (smallest - windows) % (REACH + 1)] = True
+    at = np.flatnonzero(chosen)
+    hashes = ranges.of(at, at + ANCHOR)
     left = np.maximum(0, at - REACH)
     # The distance to the left edge tells surroundings apart that a text's start or end cuts short.
     around = mix(ranges.of(left, np.minimum(len(data), at + LENGTH)) + (at - left).astype(np.uint64))
-    return at, hashes[at].view(np.int64), around.view(np.int64)
+    return at, hashes.view(np.int64), around.view(np.int64)
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
@@ -192,9 +200,10 @@ def anchor_places(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
               .withColumn("settled", F.expr("min(doc_id) OVER (PARTITION BY anchor, around) < doc_id"))
               .withColumns({"first": F.expr("min(doc_id) OVER (PARTITION BY anchor)"),
                             "last": F.expr("max(doc_id) OVER (PARTITION BY anchor)"),
+                            "alike": F.expr("min(around) OVER (PARTITION BY anchor) = max(around) OVER (PARTITION BY anchor)"),
                             "open": F.expr("count(CASE WHEN NOT settled THEN 1 END) OVER (PARTITION BY anchor)")})
-              # An occurrence is open if it is new here, but the anchor isn't the only thing that repeats.
-              .filter("first < last").withColumn("place", F.struct("at", "anchor")))
+              # Where all surroundings are alike, the first document's are the only ones not settled, and stay.
+              .filter("first < last AND (settled OR NOT alike)").withColumn("place", F.struct("at", "anchor")))
     many = F.col("open") > together
     return checkpoint(marked.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("settled"), F.col("at"))).alias("settled"),

@@ -79,6 +79,16 @@ def test_open_places_of_an_anchor_are_sorted_in_bounded_groups(docs):
     assert max(count("places")) <= 3 < min(count("common"))
 
 
+def test_whole_copies_and_common_phrases_leave_no_places_to_compare(spark):
+    rng = random.Random(5)
+    copied = words(rng, 100, 10 ** 9)
+    phrases = [f"{words(rng, 20, 10 ** 9)} in the United States of {words(rng, 20, 10 ** 9)}" for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([copied] * 5 + phrases)), "doc_id long, text string")
+    places = repeats.anchor_places(docs).selectExpr("doc_id", "size(settled) AS settled", "size(places) + size(common) AS open")
+    assert [(r.doc_id, r.settled > 0, r.open) for r in places.orderBy("doc_id").collect() if r.settled or r.open] == [
+        (i, True, 0) for i in range(1, 5)]
+
+
 def test_packing_is_gapless_whole_and_tight(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
