@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import jaccard, language, packing, quality, repeats
-from loomstar.session import new_work_dir, release_shuffles
+from loomstar.session import bound_batches, new_work_dir, release_shuffles
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones have; ``lang`` becomes the predicted one."""
+    bound_batches(spark)
     identified = language.identify(docs, language.train(docs))
     return (identified.filter(F.col("lang_pred") != language.UNDETERMINED)
             .withColumn("lang", F.col("lang_pred")).select(*COLUMNS))
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    bound_batches(spark)
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.withColumn("_score", quality.quality_score(docs, model)).filter(
         F.col("_score") >= quality.THRESHOLD).select(*COLUMNS)
@@ -48,6 +50,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences."""
+    bound_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import bound_batches
 from .common import fold, read_documents
 from .corpus_counts import blocks, documents_of, per_document, totals, with_values
 from .encoding import ByteLevelEncoder, parts
@@ -339,5 +340,6 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str) -> D
 
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; those in one fold of seven are held out of training."""
+    bound_batches(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return score_documents(read_documents(spark, data_dir, "doc_id", "text"), fold("doc_id", 7) == 2, file.read())

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import bound_batches
 from .common import read_documents
 
 BLANK = "▁"
@@ -359,6 +360,7 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ``ids_hash`` stands for the ids of the best segmentation and ``all_ids_hash``
     for those of all; ``restored`` tells whether all of them decode to the text.
     """
+    bound_batches(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     best = F.col("segmentations")[0]["ids"]

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loomstar.llm import extraction, jaccard, language, licenses, packing, quality, repeats, segmentation
@@ -104,6 +105,16 @@ def test_packing_is_gapless_whole_and_tight(docs, rows):
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 256) + 1
 
 
+def test_segmentation_takes_texts_in_bounded_batches(spark, tmp_path):
+    spark.createDataFrame([(i, f"text {i}") for i in range(3000)], "doc_id long, text string").coalesce(1).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert segmentation.segmentation_job(spark, str(tmp_path)).filter("restored").count() == 3000
+    sizes = spark.range(0, 3000, 1, 1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long").collect()
+    assert max(r.n for r in sizes) <= 1024 and sum(r.n for r in sizes) == 3000
+
+
 def test_checksums_of_ids(spark):
     rows = [([1, 70000, 3],), ([],), ([5],)]
     got = spark.createDataFrame(rows, "ids array<int>").select(packing.ids_crc32("ids").alias("c")).collect()
